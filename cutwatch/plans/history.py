@@ -78,7 +78,7 @@ def backfill_branch_kpi(
     """
     out = out_dir or job_dir(spark, "backfill_branch_kpi")
     frame = backfill_kpi_frame(spark, sf_dir, first, last)
-    frame.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cut_date").parquet(out)
+    frame.hint("rebalance", "cut_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cut_date").parquet(out)
     written = spark.read.parquet(out)
     return written.where((F.col("cut_date") >= date_lit(first)) & (F.col("cut_date") <= date_lit(last))).select(
         "cut_date", *KPI_COLUMNS

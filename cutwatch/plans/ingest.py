@@ -122,10 +122,11 @@ def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str,
         merged = finish(old.unionByName(new))
     else:
         merged = finish(new)
-    merged.write.mode("error").partitionBy(part).parquet(staged)
+    merged.hint("rebalance", part).write.mode("error").partitionBy(part).parquet(staged)
     (
         spark.read.parquet(staged)
         .select(*merged.columns)
+        .hint("rebalance", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part)
