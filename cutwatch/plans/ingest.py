@@ -116,7 +116,7 @@ def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str,
     """
     staged = os.path.join(path + "_staging", os.urandom(8).hex())
     if _exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(new.schema).parquet(path)
         touched = new.select(part).distinct()
         old = stored.join(touched, part, "left_semi").select(*new.columns)
         merged = finish(old.unionByName(new))
@@ -124,7 +124,8 @@ def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str,
         merged = finish(new)
     merged.hint("rebalance", part).write.mode("error").partitionBy(part).parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(merged.schema)
+        .parquet(staged)
         .select(*merged.columns)
         .hint("rebalance", part)
         .write.mode("overwrite")
@@ -165,7 +166,7 @@ def ingest_cuts(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
 
     merge_partitions(spark, clean, clean_path, "cut_date", finish)
     append_quarantine(quarantine, os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(clean_path).select(*CLEAN_CUT_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_CUT_COLUMNS)
 
 
 def ingest_bills(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -179,7 +180,7 @@ def ingest_bills(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame
 
     merge_partitions(spark, clean, clean_path, "bill_date", finish)
     append_quarantine(quarantine, os.path.join(out_dir, "quarantine"))
-    return spark.read.parquet(clean_path).select(*CLEAN_BILL_COLUMNS)
+    return spark.read.schema(clean.schema).parquet(clean_path).select(*CLEAN_BILL_COLUMNS)
 
 
 def ingest_cut_lines(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
