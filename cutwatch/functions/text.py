@@ -62,3 +62,24 @@ def normalized_description(c: str | Column) -> Column:
     composed = nfc(_c(c))
     spaced = F.regexp_replace(composed, r"(?U)\s+", " ")
     return F.upper(F.trim(spaced))
+
+
+def report_title(run_ts: str | Column, is_closing: str | Column, prefix: str) -> Column:
+    """Report title: ``<prefix> · Fechamento - <month>/<year>`` on a month close, else with ``dd/MM/yyyy HH:mm``."""
+    t = _c(run_ts)
+    closed_month = month_label(F.date_sub(F.to_date(t), 1))
+    return F.when(_c(is_closing), F.concat(F.lit(f"{prefix} · Fechamento - "), closed_month)).otherwise(
+        F.concat(F.lit(f"{prefix} - "), F.date_format(t, "dd/MM/yyyy HH:mm"))
+    )
+
+
+def export_name(run_ts: str | Column, is_closing: str | Column, prefix: str) -> Column:
+    """Export name: ``<prefix> ddMMyyyy``, with ``Fechamento <month> <year>`` before the date on a close."""
+    t = _c(run_ts)
+    prev = F.date_sub(F.to_date(t), 1)
+    names = F.array(*[F.lit(n) for n in MONTH_NAMES_PT])
+    month_words = F.concat(F.element_at(names, F.month(prev)), F.lit(" "), F.year(prev).cast("string"))
+    stamp = F.date_format(t, "ddMMyyyy")
+    return F.when(
+        _c(is_closing), F.concat(F.lit(f"{prefix} Fechamento "), month_words, F.lit(" "), stamp)
+    ).otherwise(F.concat(F.lit(f"{prefix} "), stamp))

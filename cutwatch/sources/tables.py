@@ -75,3 +75,52 @@ def date_lit(value: date | str) -> Column:
 def in_range(df: DataFrame, start: date | datetime, end: date | datetime, col: str = "ts") -> DataFrame:
     """Rows of ``df`` whose ``col`` lies in ``[start, end)``; pushed down to the scan."""
     return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    name: str,
+    column_map: dict[str, str],
+    partition_column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    partitions: int = 8,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read one relation of an operational database into the declared schema of table ``name``.
+
+    ``column_map`` maps our column names to the source's (for example
+    ``{"qty": "QTCORTADA"}``). With ``partition_column`` and ``bounds`` the
+    read is split into ``partitions`` parallel range queries. Numbers are cast
+    to the declared decimals on read, so later arithmetic keeps its scale.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column and bounds:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(bounds[0]))
+            .option("upperBound", str(bounds[1]))
+            .option("numPartitions", str(partitions))
+        )
+    raw = reader.load()
+    renamed = raw.select(*[F.col(src).alias(ours) for ours, src in column_map.items()])
+    return conform(renamed, TABLES[name])
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Trim and lower-case column names, so sources that differ only in name case line up."""
+    return df.toDF(*[c.strip().lower() for c in df.columns])
+
+
+def bound_query(spark: SparkSession, sql: str, params: dict) -> DataFrame:
+    """Run SQL with named parameters (``:name``).
+
+    Dates bind as DATE literals. A Python ``datetime`` would bind as a zoned
+    timestamp, so it is passed as ISO text for the SQL to cast with
+    ``CAST(:name AS TIMESTAMP_NTZ)``.
+    """
+    args = {k: (v.isoformat(sep=" ") if isinstance(v, datetime) else v) for k, v in params.items()}
+    return spark.sql(sql, args=args)

@@ -57,3 +57,29 @@ def test_due_reports_cases(spark):
     assert got == {date(2024, 3, 2), date(2024, 3, 5), date(2024, 1, 1)}
     forced = {r["report_date"]: r["decision"] for r in due_reports(billing, dates, ledger, force=True).collect()}
     assert forced[date(2024, 3, 15)] == "DAILY" and forced[date(2024, 3, 2)] == "DAILY" and forced[date(2024, 3, 1)] == "CLOSING"
+
+
+def test_report_title_and_export_name(spark):
+    from cutwatch.functions.text import export_name, report_title
+
+    df = spark.createDataFrame(
+        [(ts("2024-03-01 08:00:00"), True), (ts("2024-03-15 08:05:00"), False)], "run_ts timestamp_ntz, closing boolean"
+    )
+    got = df.select(
+        report_title("run_ts", "closing", "Cortes").alias("t"), export_name("run_ts", "closing", "Cortes").alias("n")
+    ).collect()
+    assert (got[0]["t"], got[0]["n"]) == ("Cortes · Fechamento - Fevereiro/2024", "Cortes Fechamento Fevereiro 2024 01032024")
+    assert (got[1]["t"], got[1]["n"]) == ("Cortes - 15/03/2024 08:05", "Cortes 15032024")
+
+
+def test_bound_query_binds_dates(spark):
+    from datetime import datetime
+
+    from cutwatch.sources.tables import bound_query
+
+    row = bound_query(
+        spark,
+        "SELECT :d AS d, CAST(:t AS TIMESTAMP_NTZ) AS t",
+        {"d": date(2024, 3, 14), "t": datetime(2024, 3, 14, 23, 59, 59)},
+    ).first()
+    assert row["d"] == date(2024, 3, 14) and row["t"] == datetime(2024, 3, 14, 23, 59, 59)
