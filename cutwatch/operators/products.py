@@ -86,10 +86,21 @@ def product_summary(
     """
     keys = keys or []
     totals = product_cut_totals(cuts, keys, with_orders_only=True).drop("lines")
-    stock_cols = available_stock(stock, available)
+    return summary_from_totals(totals, products, stock, keys, available)
+
+
+def summary_from_totals(
+    totals: DataFrame,
+    products: DataFrame,
+    stock: DataFrame,
+    keys: list[str] | None = None,
+    available: Column | None = None,
+) -> DataFrame:
+    """Attach description and stock to per (keys, branch, product) totals; groups without either drop out."""
+    keys = keys or []
     return (
         totals.join(products.select("product_id", "description"), "product_id")
-        .join(stock_cols, ["product_id", "branch_id"])
+        .join(available_stock(stock, available), ["product_id", "branch_id"])
         .select(*keys, *SUMMARY_COLUMNS)
     )
 
@@ -151,6 +162,7 @@ __all__ = [
     "product_cut_totals",
     "product_summary",
     "sort_summary",
+    "summary_from_totals",
     "sort_top",
     "summary_per_day",
     "summary_per_month",

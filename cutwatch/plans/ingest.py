@@ -114,14 +114,15 @@ def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str,
     those partitions (collapsing repeats). The union is written to a staging
     folder first, because a table cannot be overwritten while it is read.
     """
+    if not _exists(spark, path):
+        # Nothing stored yet: write the table directly.
+        finish(new).hint("rebalance", part).write.mode("error").partitionBy(part).parquet(path)
+        return
     staged = os.path.join(path + "_staging", os.urandom(8).hex())
-    if _exists(spark, path):
-        stored = spark.read.schema(new.schema).parquet(path)
-        touched = new.select(part).distinct()
-        old = stored.join(touched, part, "left_semi").select(*new.columns)
-        merged = finish(old.unionByName(new))
-    else:
-        merged = finish(new)
+    stored = spark.read.schema(new.schema).parquet(path)
+    touched = new.select(part).distinct()
+    old = stored.join(touched, part, "left_semi").select(*new.columns)
+    merged = finish(old.unionByName(new))
     merged.hint("rebalance", part).write.mode("error").partitionBy(part).parquet(staged)
     (
         spark.read.schema(merged.schema)

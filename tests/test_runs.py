@@ -70,3 +70,21 @@ def test_ingest_rerun_adds_nothing_and_covers_input(spark, sf, tmp_path):
         .count()
     )
     assert n1 == distinct_valid and valid_rows >= n1
+
+
+def test_exported_datasets_equal_single_date_queries(spark, data_dir, tmp_path):
+    from cutwatch.plans import reports
+
+    sf = os.path.join(data_dir, "sf0.01")
+    out = str(tmp_path / "exp2")
+    d1, d2 = date(2026, 3, 1), date(2026, 3, 17)
+    runs.export_report_datasets(spark, sf, [d1, d2], out)
+    for d in (d1, d2):
+        for name, query in [
+            ("summary_yesterday", reports.product_summary_yesterday),
+            ("summary_month", reports.product_summary_month),
+            ("detail_month", reports.cut_detail_month),
+        ]:
+            want = query(spark, sf, d)
+            got = spark.read.parquet(os.path.join(out, name)).where(F.col("report_date") == d).select(*want.columns)
+            assert sorted(got.collect()) == sorted(want.collect()), (name, d)
