@@ -98,11 +98,8 @@ def summary_from_totals(
 ) -> DataFrame:
     """Attach description and stock to per (keys, branch, product) totals; groups without either drop out."""
     keys = keys or []
-    return (
-        totals.join(products.select("product_id", "description"), "product_id")
-        .join(available_stock(stock, available), ["product_id", "branch_id"])
-        .select(*keys, *SUMMARY_COLUMNS)
-    )
+    dims = available_stock(stock, available).join(products.select("product_id", "description"), "product_id")
+    return totals.join(dims, ["product_id", "branch_id"]).select(*keys, *SUMMARY_COLUMNS)
 
 
 def top_products(summary: DataFrame, n: int = 5, keys: list[str] | None = None) -> DataFrame:
