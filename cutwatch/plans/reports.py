@@ -14,13 +14,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cutwatch.functions.dates import at_hour
+from cutwatch.functions.text import export_name, report_title
 from cutwatch.operators.detail import cut_detail
 from cutwatch.operators.display import kpi_display as kpi_display_columns
 from cutwatch.operators.display import top_products_display as top_display_columns
 from cutwatch.operators.gate import billing_gate as gate_columns
 from cutwatch.operators.gate import due_reports as decide_due
 from cutwatch.operators.kpi import daily_branch_totals, kpi_for_range
-from cutwatch.operators.periods import calendar, month_bounds, yesterday_bounds
+from cutwatch.operators.periods import calendar, month_bounds, report_periods, yesterday_bounds
 from cutwatch.operators.products import available_stock as stock_available
 from cutwatch.operators.products import product_cut_totals as cut_totals
 from cutwatch.operators.products import product_summary, top_products
@@ -143,3 +145,58 @@ def due_reports(
     t = Tables(spark, sf_dir)
     out = decide_due(t.billing, calendar(spark, first, last, "report_date"), t.run_ledger, force)
     return out.select("report_date", "decision", "closing_key")
+
+
+def kpi_display_month(spark: SparkSession, sf_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The report month's KPI (the report's second table) with labels, money and percent text, flags."""
+    kpi = branch_kpi_month(spark, sf_dir, report_date)
+    return kpi_display_columns(kpi, Tables(spark, sf_dir).branch_labels)
+
+
+def top_products_display_yesterday(
+    spark: SparkSession, sf_dir: str, report_date: date = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Yesterday's top five products per branch with label, whole counts and money text."""
+    top = top_products_yesterday(spark, sf_dir, report_date)
+    return top_display_columns(top, Tables(spark, sf_dir).branch_labels)
+
+
+def report_titles(
+    spark: SparkSession,
+    sf_dir: str,
+    first: date = date(2025, 1, 2),
+    last: date = date(2026, 6, 30),
+    prefix: str = "Cortes",
+) -> DataFrame:
+    """Per due report date, the report's title, month label and export file name.
+
+    The run moment is the date's first daily poll at or after 08:00 in
+    ``report_requests`` (08:00 itself when there was none), so the titles of
+    daily reports carry the time the service actually sent them.
+    """
+    t = Tables(spark, sf_dir)
+    due = decide_due(t.billing, calendar(spark, first, last, "report_date"), t.run_ledger).where(
+        F.col("decision") != "SKIP"
+    )
+    polls = (
+        t.report_requests.where(F.col("mode") == "daily")
+        .withColumn("report_date", F.to_date("requested_at"))
+        .where(F.col("requested_at") >= at_hour("report_date", 8))
+        .groupBy("report_date")
+        .agg(F.min("requested_at").alias("run_ts"))
+    )
+    closing = F.col("decision") == "CLOSING"
+    periods = report_periods(due.select("report_date")).where(F.col("period") == "month").select("report_date", "label")
+    return (
+        due.join(polls, "report_date", "left")
+        .withColumn("run_ts", F.coalesce(F.col("run_ts"), at_hour("report_date", 8)))
+        .join(periods, "report_date")
+        .select(
+            "report_date",
+            "decision",
+            "run_ts",
+            F.col("label").alias("month_label"),
+            report_title("run_ts", closing, prefix).alias("title"),
+            export_name("run_ts", closing, prefix).alias("export_name"),
+        )
+    )
