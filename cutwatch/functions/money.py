@@ -46,3 +46,8 @@ def money_text(c: str | Column) -> Column:
 def whole_units(c: str | Column) -> Column:
     """Whole number with halves to the even neighbour (2.5 -> 2); NULL gives 0."""
     return F.coalesce(F.bround(_c(c), 0), F.lit(0)).cast("long")
+
+
+def coerced_total(c: str | Column, dtype=MONEY) -> Column:
+    """Aggregate: sum in which NULL and non-numeric values count as 0."""
+    return F.coalesce(F.sum(_c(c).try_cast("decimal(38,6)")), F.lit(0)).cast(dtype)

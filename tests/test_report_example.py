@@ -103,3 +103,20 @@ def test_detail_month(spark, example):
 def test_empty_period_still_has_total(spark, example):
     kpi = reports.branch_kpi_yesterday(spark, example, date(2020, 1, 2)).collect()
     assert len(kpi) == 1 and kpi[0]["branch_id"] == "TOTAL" and kpi[0]["cut_value"] is None
+
+
+def test_bundle_and_sorted_detail(spark, example):
+    from cutwatch.operators.detail import cut_detail, sort_detail
+    from cutwatch.operators.periods import dates_frame
+    from cutwatch.plans.runs import report_bundle
+    from cutwatch.sources.tables import Tables, in_range
+
+    t = Tables(spark, example)
+    bundle = report_bundle(t, dates_frame(spark, [D]), D, D)
+    assert set(bundle) == {"kpi", "kpi_display", "summary_yesterday", "summary_month", "detail_month", "top_yesterday", "top_month"}
+    kpi = {(r["period"], r["branch_id"]): r["cut_value"] for r in bundle["kpi"].collect()}
+    assert kpi[("yesterday", "TOTAL")] == Decimal("66.00") and kpi[("month", "1")] == Decimal("81.00")
+    lines = cut_detail(in_range(t.cuts, date(2024, 3, 1), date(2024, 3, 16)), t.products, t.stock, t.order_headers,
+                       t.supervisors, t.reps, with_line_value=True)
+    ordered = [(r["order_id"], r["line_value"]) for r in sort_detail(lines).collect()]
+    assert ordered[0][0] == 104 and ordered[1][0] == 101
