@@ -68,7 +68,7 @@ def diff(spark_df, sf_dir: str, sql: str, limit: int = 5) -> list[str]:
     if a == b:
         return []
     sa, sb = set(a), set(b)
-    out = [f"{len(a)} spark rows vs {len(b)} reference rows; columns {cols}"]
+    out = [f"{len(a)} spark rows vs {len(b)} SQL rows; columns {cols}"]
     out += [f"only spark: {r}" for r in sorted(sa - sb, key=repr)[:limit]]
-    out += [f"only reference: {r}" for r in sorted(sb - sa, key=repr)[:limit]]
+    out += [f"only in SQL result: {r}" for r in sorted(sb - sa, key=repr)[:limit]]
     return out
