@@ -35,13 +35,6 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end)).cast("double") / 3.6e9
 
 
-def month_start(d: str | Column) -> Column:
-    """First day of the month of ``d``."""
-    return F.trunc(_c(d), "MM")
-
-
-def is_first_of_month(d: str | Column) -> Column:
-    return F.dayofmonth(_c(d)) == 1
 
 
 def month_period_start(report_date: str | Column) -> Column:

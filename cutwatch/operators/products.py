@@ -148,14 +148,10 @@ def summary_per_month(cuts: DataFrame, products: DataFrame, stock: DataFrame, mo
     return product_summary(cuts.withColumn(month_col, F.date_format("ts", "yyyy-MM")), products, stock, [month_col])
 
 
-def line_values(cuts: DataFrame) -> DataFrame:
-    return cuts.withColumn("line_value", line_value())
-
 
 __all__ = [
     "available_stock",
     "free_stock",
-    "line_values",
     "product_cut_totals",
     "product_summary",
     "sort_summary",
