@@ -9,7 +9,7 @@ match, so Catalyst removes them and filters still reach the Parquet scan.
 from __future__ import annotations
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +28,23 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Date partition columns the ingest jobs write; a reader keeps them when present so
+# that period filters prune whole partitions.
+DATE_PARTITIONS = {"cuts": "cut_date", "billing": "bill_date"}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(base, name)), TABLES[name])
+    """Read table ``name`` from ``base`` with its declared schema.
+
+    A table stored partitioned by its date column (as the ingest jobs write
+    it) keeps that column, and :func:`in_range` then filters on it too.
+    """
+    raw = spark.read.parquet(table_path(base, name))
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in TABLES[name].fields]
+    part = DATE_PARTITIONS.get(name)
+    if part and part in raw.columns:
+        typed.append(F.col(part).cast(T.DateType()).alias(part))
+    return raw.select(*typed)
 
 
 class Tables:
@@ -73,8 +87,19 @@ def date_lit(value: date | str) -> Column:
 
 
 def in_range(df: DataFrame, start: date | datetime, end: date | datetime, col: str = "ts") -> DataFrame:
-    """Rows of ``df`` whose ``col`` lies in ``[start, end)``; pushed down to the scan."""
-    return df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
+    """Rows of ``df`` whose ``col`` lies in ``[start, end)``; pushed down to the scan.
+
+    When the frame carries a date partition column of ``col``, the same range
+    is applied to it as well, so only the partitions of the period are read.
+    """
+    out = df.where((F.col(col) >= ts_lit(start)) & (F.col(col) < ts_lit(end)))
+    for part in DATE_PARTITIONS.values():
+        if col == "ts" and part in df.columns:
+            first = start.date() if isinstance(start, datetime) else start
+            last_ts = end if isinstance(end, datetime) else datetime.combine(end, datetime.min.time())
+            last = (last_ts - timedelta(microseconds=1)).date()
+            out = out.where((F.col(part) >= date_lit(first)) & (F.col(part) <= date_lit(last)))
+    return out
 
 
 def read_jdbc_table(

@@ -52,3 +52,24 @@ def test_top_k_limits_before_shuffle(spark, sf):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in plan
+
+
+def test_date_partitioned_table_is_pruned(spark, data_dir, tmp_path):
+    from pyspark.sql import functions as F
+
+    from cutwatch.sources.tables import read_table
+
+    sf = os.path.join(data_dir, "sf0.001")
+    base = str(tmp_path / "parted")
+    for name in ["cuts", "billing"]:
+        part = {"cuts": "cut_date", "billing": "bill_date"}[name]
+        read_table(spark, sf, name).withColumn(part, F.to_date("ts")).write.partitionBy(part).parquet(
+            os.path.join(base, f"{name}.parquet")
+        )
+    kpi = reports.branch_kpi_month(spark, base)
+    plan = plan_text(kpi)
+    assert "PartitionFilters: [isnotnull(cut_date" in plan and "PartitionFilters: [isnotnull(bill_date" in plan
+    cols = ["branch_id", "cut_value", "revenue", "status"]
+    got = sorted(tuple(r[c] for c in cols) for r in kpi.collect())
+    want = sorted(tuple(r[c] for c in cols) for r in reports.branch_kpi_month(spark, sf).collect())
+    assert got == want
