@@ -43,6 +43,11 @@ def month_bounds(d: date) -> tuple[date, date]:
     return start, end
 
 
+def next_month_start(d: date) -> date:
+    """First day of the month after ``d``'s month."""
+    return (d.replace(day=28) + timedelta(days=4)).replace(day=1)
+
+
 def yesterday_bounds(d: date) -> tuple[date, date]:
     return d - timedelta(days=1), d
 

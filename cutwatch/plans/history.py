@@ -20,7 +20,14 @@ from cutwatch.functions.money import line_value, round_money, sum_money
 from cutwatch.functions.rates import ABOVE, BELOW, ON, rate_pct, rate_status
 from cutwatch.operators.gate import billing_gate, daily_net_billing
 from cutwatch.operators.kpi import KPI_COLUMNS, TOTAL, daily_branch_totals, kpi_over_periods
-from cutwatch.operators.periods import calendar, month_bounds, month_periods, report_periods, yesterday_bounds
+from cutwatch.operators.periods import (
+    calendar,
+    month_bounds,
+    month_periods,
+    next_month_start,
+    report_periods,
+    yesterday_bounds,
+)
 from cutwatch.operators.products import summary_per_day, summary_per_month, top_products
 from cutwatch.session import job_dir
 from cutwatch.sources.schemas import MONEY, WIDE_MONEY
@@ -89,7 +96,7 @@ def monthly_branch_kpi(
     spark: SparkSession, sf_dir: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
 ) -> DataFrame:
     """Branch KPI and TOTAL for every calendar month, as its month-close report gives it."""
-    end = (last_month.replace(day=28) + timedelta(days=4)).replace(day=1)
+    end = next_month_start(last_month)
     daily = daily_between(Tables(spark, sf_dir), first_month.replace(day=1), end)
     return kpi_over_periods(daily, month_periods(spark, first_month, last_month), ["month"])
 
@@ -309,7 +316,7 @@ def top_products_all_months(
 ) -> DataFrame:
     """For every month and branch, the five products with the highest cut value."""
     t = Tables(spark, sf_dir)
-    end = (last_month.replace(day=28) + timedelta(days=4)).replace(day=1)
+    end = next_month_start(last_month)
     summary = summary_per_month(in_range(t.cuts, first_month.replace(day=1), end), t.products, t.stock, "month")
     return top_products(summary, 5, ["month"])
 
@@ -339,7 +346,7 @@ def product_cut_trend(
 ) -> DataFrame:
     """Per branch and product, monthly cut value and its change from the previous calendar month."""
     t = Tables(spark, sf_dir)
-    end = (last_month.replace(day=28) + timedelta(days=4)).replace(day=1)
+    end = next_month_start(last_month)
     cuts = in_range(t.cuts, first_month.replace(day=1), end).where(F.col("branch_id").isNotNull())
     m_idx = F.year("ts") * 12 + F.month("ts")
     monthly = cuts.groupBy(m_idx.alias("m_idx"), "branch_id", "product_id").agg(
