@@ -88,3 +88,25 @@ def test_exported_datasets_equal_single_date_queries(spark, data_dir, tmp_path):
             want = query(spark, sf, d)
             got = spark.read.parquet(os.path.join(out, name)).where(F.col("report_date") == d).select(*want.columns)
             assert sorted(got.collect()) == sorted(want.collect()), (name, d)
+
+
+def test_ingest_billing_rerun_and_identity(spark, sf, tmp_path):
+    out = str(tmp_path / "bill")
+    n1 = ingest.ingest_billing(spark, sf, out).count()
+    assert ingest.ingest_billing(spark, sf, out).count() == n1
+    raw = read_table(spark, sf, "billing")
+    valid = raw.where(F.col("branch_id").isNotNull() & (F.trim("branch_id") != "") & F.col("amount").isNotNull())
+    assert n1 == valid.select("ts", F.trim("branch_id"), "amount").distinct().count()
+
+
+def test_csv_export_has_header(spark, sf, tmp_path):
+    import glob
+
+    dates = spark.createDataFrame([(date(2026, 3, 17),)], "report_date date")
+    ds = runs.report_datasets(runs.Tables(spark, sf), dates, date(2026, 3, 17), date(2026, 3, 17))
+    out = str(tmp_path / "csv")
+    runs.write_datasets({"detail_month": ds["detail_month"]}, out, fmt="csv")
+    files = glob.glob(os.path.join(out, "detail_month", "report_date=2026-03-17", "*.csv"))
+    assert files
+    with open(files[0], encoding="utf-8") as fh:
+        assert fh.readline().strip().startswith("ts,date_text,branch_id,order_id")
