@@ -73,3 +73,11 @@ def test_date_partitioned_table_is_pruned(spark, data_dir, tmp_path):
     got = sorted(tuple(r[c] for c in cols) for r in kpi.collect())
     want = sorted(tuple(r[c] for c in cols) for r in reports.branch_kpi_month(spark, sf).collect())
     assert got == want
+
+
+def test_total_row_reuses_the_branch_aggregate(spark, sf):
+    kpi = reports.branch_kpi_month(spark, sf)
+    kpi.collect()
+    final = kpi._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 2
