@@ -69,7 +69,8 @@ def training_sample(labelled: DataFrame, id_col: str, lang_col: str, rows_per_la
     """About ``rows_per_language`` rows of each language, chosen by a hash of their id."""
     sizes = labelled.groupBy(lang_col).agg(F.count(F.lit(1)).alias("_rows"))
     share = F.pmod(F.xxhash64(F.lit("language sample"), id_col), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return labelled.join(sizes, lang_col).where(share * F.col("_rows") < rows_per_language)
+    # The model has a row for each language, so their number is small enough to broadcast too.
+    return labelled.join(F.broadcast(sizes), lang_col).where(share * F.col("_rows") < rows_per_language)
 
 
 def train(

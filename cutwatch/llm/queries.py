@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm import bpe, language
+from cutwatch.llm import bpe, language, mixing, secrets
+from cutwatch.llm.stored import Store
 from cutwatch.sources.tables import table_path
 
 
@@ -46,3 +47,32 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     coded = docs.select("doc_id", bpe.round_trip(spark, bpe.default_vocabulary(), F.col("text")).alias("coded"))
     return coded.select("doc_id", "coded.*")
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix of one and a half times the corpus takes.
+
+    Columns: doc_id, size, source_size, target (of the document's source), taken.
+    """
+    store = Store(spark, "mixing")
+    docs = table(spark, folder, "documents")
+    sizes = store.keep(docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), "sizes")
+    taken = (F.col("n_copies") * F.col("size")).alias("taken")
+    return mixing.mixed(sizes, mixing.mixing_plan(store, sizes)).select("doc_id", "size", "source_size", "target", taken)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has secrets.
+
+    Columns: doc_id; n_assign, n_access and n_hex, the matches of each rule;
+    base_sha256, the digest of the rules' spans; spans, those and the ones that
+    the character models add, as ``kind:start:end``.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = secrets.find_secrets(docs, secrets.train(docs)).select("doc_id", "secrets")
+    return found.select(
+        "doc_id",
+        *[secrets.count_of(kind).alias(f"n_{kind}") for kind, *_ in secrets.RULES],
+        F.sha2(secrets.listed(F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"),
+    )

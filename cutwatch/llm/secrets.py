@@ -1,0 +1,191 @@
+"""Finding secrets in text: fixed rules, and Markov models of random and ordinary strings.
+
+The rules find assignments to a password or token, access keys and long
+hexadecimal strings. Other long strings are judged by their characters: two
+Markov models, one of random strings and one of ordinary identifiers, give a
+log-likelihood ratio for each pair of characters, and a string whose mean ratio
+is high counts as a secret too. Both models are trained on strings that the
+rules label in a bounded sample of the documents.
+
+Everything runs as built-in Spark expressions within the row.
+"""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Name, pattern, group that holds the secret, and least length of that group.
+RULES = (
+    (
+        "assign",
+        r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
+    ("access", r"AKIA[A-Z0-9]+", 0, 20),
+    ("hex", r"[0-9a-f]+", 0, 24),
+)
+#: Cheap tests, one for each rule, that every text with a lasting match passes.
+HINTS = (
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]""",
+    r"AKIA[A-Z0-9]{16}",
+    r"[0-9a-f]{24}",
+)
+RANDOM = "random"
+#: Long strings that the models judge.
+STRING = r"[A-Za-z0-9+/_=-]{20,}"
+#: Strings of the labelled sample.
+SHORT_STRING = r"[A-Za-z0-9+/_=-]{8,}"
+
+#: Added to each count of a pair, over this many characters that may follow.
+SMOOTHING, SYMBOLS = 0.5, 67
+#: Mean log-likelihood ratio above which a string is a secret.
+THRESHOLD = 0.7
+
+SPAN = "struct<kind: string, order: int, start: bigint, end: bigint>"
+
+
+def matches(text: Column, pattern: str, group: int, least: int, kind: str, order: int) -> Column:
+    """Array of spans, in code points, of the pattern's leftmost non-overlapping matches.
+
+    Matches whose ``group`` is shorter than ``least`` characters are found, so
+    that they use up their text, and then dropped.
+    """
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    sizes = F.zip_with(
+        F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit"))),
+        inner,
+        lambda size, secret: F.struct(size["gap"].alias("gap"), size["hit"].alias("hit"), F.length(secret).alias("secret")),
+    )
+    spans = f"array<{SPAN}>"
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(spans).alias("spans"))
+
+    def step(done: Column, size: Column) -> Column:
+        begin = done["at"] + size["gap"]
+        end = begin + F.coalesce(size["hit"], F.lit(0))
+        span = F.struct(F.lit(kind).alias("kind"), F.lit(order).alias("order"), begin.alias("start"), end.alias("end"))
+        spans_now = F.when(size["secret"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans_now.alias("spans"))
+
+    return F.aggregate(sizes, start, step, lambda done: done["spans"])
+
+
+def rule_spans(text: Column) -> list[Column]:
+    """For each rule the array of its spans in ``text``."""
+    none = F.array().cast(f"array<{SPAN}>")
+    return [
+        F.when(text.rlike(hint), matches(text, pattern, group, least, kind, order)).otherwise(none)
+        for order, (hint, (kind, pattern, group, least)) in enumerate(zip(HINTS, RULES))
+    ]
+
+
+def labelled_strings(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """Rows (random, string): strings that the rules find are random, other strings of the text ordinary."""
+    text, rules = F.col(text_col), "|".join(f"(?:{pattern})" for _, pattern, _, _ in RULES[:2]) + "|[0-9a-f]{24,}"
+    secret = F.concat(
+        F.filter(F.regexp_extract_all(text, F.lit(RULES[0][1]), F.lit(2)), lambda s: F.length(s) >= 16),
+        F.regexp_extract_all(text, F.lit(r"AKIA[A-Z0-9]{16,}"), F.lit(0)),
+        F.regexp_extract_all(text, F.lit(r"[0-9a-f]{24,}"), F.lit(0)),
+    )
+    ordinary = F.regexp_extract_all(F.regexp_replace(text, rules, " "), F.lit(SHORT_STRING), F.lit(0))
+    kinds = F.array(
+        F.struct(F.lit(True).alias("random"), secret.alias("strings")),
+        F.struct(F.lit(False).alias("random"), ordinary.alias("strings")),
+    )
+    rows = docs.where(text.isNotNull()).select(F.inline(kinds))
+    return rows.select("random", F.explode("strings").alias("string"))
+
+
+def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = 20_000) -> list[float]:
+    """Log-likelihood ratios, random to ordinary, of all pairs of ASCII characters.
+
+    The pair (a, b) stands at ``128 * code(a) + code(b)``. The models are fitted
+    on about ``sample_rows`` documents, chosen by a hash of their id; without a
+    string of either kind among them all ratios are 0.
+    """
+    share = F.pmod(F.xxhash64(F.lit("secret sample"), id_col), F.lit(1 << 30)) * (docs.count() / (1 << 30))
+    strings = labelled_strings(docs.where(share < sample_rows), text_col)
+    pairs = strings.where(F.length("string") > 1).select(
+        "random", F.explode(F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring("string", i, 2))).alias("pair")
+    )
+    counts = pairs.groupBy("random", "pair").count().collect()
+    logs = {}
+    for random in (True, False):
+        seen = {row["pair"]: row["count"] for row in counts if row["random"] == random}
+        if not seen:
+            return [0.0] * (128 * 128)
+        after = Counter()
+        for pair, n in seen.items():
+            after[ord(pair[0])] += n
+        logs[random] = [
+            math.log((seen.get(chr(a) + chr(b), 0) + SMOOTHING) / (after[a] + SYMBOLS * SMOOTHING)) for a in range(128) for b in range(128)
+        ]
+    return [yes - no for yes, no in zip(logs[True], logs[False])]
+
+
+def mean_ratio(string: Column, ratios: Sequence[float]) -> Column:
+    """Mean log-likelihood ratio of the character pairs of an ASCII string of two characters or more."""
+    table = F.split(F.lit(",".join(f"{ratio:.4f}" for ratio in ratios)), ",").cast("array<double>")
+
+    def total(codes: Column) -> Column:
+        pairs = F.sequence(F.lit(1), F.size(codes) - 1)
+        return F.aggregate(pairs, F.lit(0.0), lambda sum_, i: sum_ + F.get(table, F.get(codes, i - 1) * 128 + F.get(codes, i))) / F.size(pairs)
+
+    # Bound as a lambda's variable, the codes are made once and not for every pair.
+    codes = F.transform(F.split(string, ""), F.ascii)
+    return F.element_at(F.transform(F.array(codes), total), 1)
+
+
+def random_spans(text: Column, known: Column, ratios: Sequence[float], threshold: float = THRESHOLD) -> Column:
+    """Spans of long strings that the models take for random, apart from those that overlap ``known`` spans."""
+
+    def secret(span: Column) -> Column:
+        free = ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+        return free & (mean_ratio(F.substring(text, span["start"] + 1, span["end"] - span["start"]), ratios) > threshold)
+
+    long = F.filter(matches(text, STRING, 0, 20, RANDOM, len(RULES)), secret)
+    return F.when(text.rlike(STRING), long).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+
+def find_secrets(docs: DataFrame, ratios: Sequence[float], text_col: str = "text") -> DataFrame:
+    """``docs`` with ``secrets``: the spans of each text by start, then kind in the order of the rules.
+
+    Null counts as an empty text, and an empty text has no spans. A column of
+    that name is replaced.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    ruled = docs.withColumn("secrets", F.concat(*rule_spans(text)))
+    both = ruled.withColumn("secrets", F.concat("secrets", random_spans(text, F.col("secrets"), ratios)))
+    ordered = F.array_sort(
+        "secrets", lambda a, b: F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(a["order"] - b["order"]).cast("int")
+    )
+    return both.withColumn("secrets", ordered)
+
+
+def count_of(kind: str, spans: str = "secrets") -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def listed(spans: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """``text`` with every span, in the order given, replaced by ``mask``; overlapping spans count as one."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+
+    def step(so_far: Column, span: Column) -> Column:
+        gap = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
+        done = F.when(span["start"] >= so_far["at"], F.concat(so_far["done"], gap, F.lit(mask))).otherwise(so_far["done"])
+        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), done.alias("done"))
+
+    rest = lambda so_far: F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
