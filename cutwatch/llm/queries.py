@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm import bpe, language, mixing, secrets
+from cutwatch.llm import bpe, language, licenses, mixing, quality, secrets
 from cutwatch.llm.stored import Store
 from cutwatch.sources.tables import table_path
 
@@ -76,3 +76,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(secrets.listed(F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)), 256).alias("base_sha256"),
         secrets.listed(F.col("secrets")).alias("spans"),
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures and verdict of the quality rules for every document.
+
+    Documents labelled as of good quality are the trusted text.
+    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    ratios = quality.train(docs, table(spark, folder, "labels").where("quality = 1"))
+    judged = docs.select("doc_id", quality.judge(spark, ratios, F.col("text")).alias("found"))
+    return judged.select("doc_id", "found.*").drop("ratio")
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document names.
+
+    Columns: doc_id, n_words, n_base, first_word, last_word, base_labels,
+    labels (both comma-joined), score.
+    """
+    docs = table(spark, folder, "documents")
+    found = docs.select("doc_id", licenses.find_licences(F.col("text")).alias("found")).select("doc_id", "found.*")
+    joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
+    return found.withColumns(joined).drop("permissive")
