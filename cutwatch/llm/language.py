@@ -41,7 +41,15 @@ def _letters() -> np.ndarray:
     return np.fromiter((unicodedata.category(chr(c))[0] == "L" for c in range(0x110000)), bool, 0x110000)
 
 
-def hashed_ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+def bucket_of(characters: str, bits: int = BUCKET_BITS) -> int:
+    """Bucket of one n-gram of letters and blanks, the same as :func:`hashed_ngrams` gives it."""
+    key = 0
+    for character in characters:
+        key = (key * 0x01000193 & 0xFFFFFFFF) ^ ord(character)
+    return ((key ^ key >> 15) * 0x9E3779B1 + len(characters) * 0x2545F491 & 0xFFFFFFFF) >> 32 - bits
+
+
+def hashed_ngrams(texts: pa.Array, bits: int = BUCKET_BITS) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """Buckets of the n-grams starting at each character, one array per order;
     the documents' character offsets; whether each document has a letter."""
     buffer, bounds = text_bytes(texts)
@@ -57,10 +65,10 @@ def hashed_ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.nda
             key = key[: len(codes) - n + 1] * np.uint32(0x01000193) ^ codes[n - 1 :] if len(codes) >= n else key[:0]
             if n in ORDERS:
                 spread = (key ^ (key >> np.uint32(15))) * np.uint32(0x9E3779B1) + np.uint32(n * 0x2545F491)
-                bucket = np.full(len(codes), 1 << BUCKET_BITS, np.uint32)
-                bucket[: len(key)] = spread >> np.uint32(32 - BUCKET_BITS)
+                bucket = np.full(len(codes), 1 << bits, np.uint32)
+                bucket[: len(key)] = spread >> np.uint32(32 - bits)
                 for back in range(1, n):  # n-grams that would run into the next document
-                    bucket[offsets[1:][np.diff(offsets) >= back] - back] = 1 << BUCKET_BITS
+                    bucket[offsets[1:][np.diff(offsets) >= back] - back] = 1 << bits
                 grams.append(bucket)
     return grams, offsets, sum_by_document(letter, offsets) > 0
 

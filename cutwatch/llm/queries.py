@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm import bpe, language, licenses, mixing, quality, secrets
+from cutwatch.llm import bpe, language, licenses, mixing, quality, secrets, toxicity
 from cutwatch.llm.stored import Store
 from cutwatch.sources.tables import table_path
 
@@ -101,3 +101,16 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     found = docs.select("doc_id", licenses.find_licences(F.col("text")).alias("found")).select("doc_id", "found.*")
     joined = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
     return found.withColumns(joined).drop("permissive")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones.
+
+    Columns: doc_id, held_out (not in the training part), score, predicted
+    (1 from a score of 0.7 on).
+    """
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    held_out = F.coalesce(fold(F.col("doc_id"), 3) == 1, F.lit(False))
+    model = toxicity.train(Store(spark, "toxicity"), docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
