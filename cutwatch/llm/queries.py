@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm import bpe, language, licenses, mixing, quality, secrets, toxicity
+from cutwatch.llm import bpe, chats, language, licenses, mixing, quality, secrets, toxicity
 from cutwatch.llm.stored import Store
 from cutwatch.sources.tables import table_path
 
@@ -114,3 +114,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(Store(spark, "toxicity"), docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, as one text.
+
+    Columns: conv_id, n_turns, n_snapshots (logged conversations that it
+    stands for), text.
+    """
+    store = Store(spark, "chats")
+    kept = chats.maximal_conversations(store, table(spark, folder, "conversations"))
+    return kept.select("conv_id", F.size("turns").cast("long").alias("n_turns"), "n_snapshots", chats.rendered(F.col("turns")).alias("text"))
