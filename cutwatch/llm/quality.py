@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm.batches import Words, by_piece, mix, pieces, sum_by_document, text_bytes
+from cutwatch.llm.batches import Words, by_piece, in_document, pieces, sum_by_document, text_bytes, windows
 
 SYMBOLS = b"#*$%&|<>"
 FEWEST_WORDS = 50
@@ -30,25 +30,6 @@ RESULT = pa.struct(
 )
 
 
-def windows(values: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of ``n`` consecutive values within a document, and where each begins."""
-    start = np.arange(max(len(values) - n + 1, 0))
-    with np.errstate(over="ignore"):
-        key = np.zeros(len(start), np.uint64)
-        for k in range(n):
-            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + values[k : k + len(start)])
-    document = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    whole = document[: len(start)] == document[n - 1 :] if len(start) else np.zeros(0, bool)
-    return key[whole], start[whole]
-
-
-def in_document(keys: np.ndarray, start: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """``keys`` changed so that equal ones of different documents differ."""
-    document = np.searchsorted(offsets, start, side="right").astype(np.uint64)
-    with np.errstate(over="ignore"):
-        return keys ^ mix(document * np.uint64(0xD6E8FEB86659FD93))
-
-
 def hashed_ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words and pairs of words, and the word where each begins."""
     hashes = words.hashes()

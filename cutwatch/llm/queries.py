@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm import bpe, chats, language, licenses, mixing, quality, secrets, toxicity
+from cutwatch.llm import bpe, chats, credentials, language, licenses, mixing, quality, shingles, toxicity
 from cutwatch.llm.stored import Store
 from cutwatch.sources.tables import table_path
 
@@ -69,12 +69,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     the character models add, as ``kind:start:end``.
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(docs, secrets.train(docs)).select("doc_id", "secrets")
+    found = credentials.find_secrets(docs, credentials.train(docs)).select("doc_id", "secrets")
     return found.select(
         "doc_id",
-        *[secrets.count_of(kind).alias(f"n_{kind}") for kind, *_ in secrets.RULES],
-        F.sha2(secrets.listed(F.filter("secrets", lambda s: s["kind"] != secrets.RANDOM)), 256).alias("base_sha256"),
-        secrets.listed(F.col("secrets")).alias("spans"),
+        *[credentials.count_of(kind).alias(f"n_{kind}") for kind, *_ in credentials.RULES],
+        F.sha2(credentials.listed(F.filter("secrets", lambda s: s["kind"] != credentials.RANDOM)), 256).alias("base_sha256"),
+        credentials.listed(F.col("secrets")).alias("spans"),
     )
 
 
@@ -125,3 +125,11 @@ def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, "chats")
     kept = chats.maximal_conversations(store, table(spark, folder, "conversations"))
     return kept.select("conv_id", F.size("turns").cast("long").alias("n_turns"), "n_snapshots", chats.rendered(F.col("turns")).alias("text"))
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word shingles are similar by 0.75 or more.
+
+    Columns: doc_id, n_shingles, component_id (smallest doc_id of the group).
+    """
+    return shingles.near_duplicates(Store(spark, "near_duplicates"), table(spark, folder, "documents"))
