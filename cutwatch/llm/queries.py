@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm import bpe, chats, credentials, language, licenses, mixing, quality, shingles, toxicity
+from cutwatch.llm import bpe, chats, credentials, embeddings, language, licenses, mixing, quality, shingles, toxicity
 from cutwatch.llm.stored import Store
 from cutwatch.sources.tables import table_path
 
@@ -133,3 +133,13 @@ def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     Columns: doc_id, n_shingles, component_id (smallest doc_id of the group).
     """
     return shingles.near_duplicates(Store(spark, "near_duplicates"), table(spark, folder, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more.
+
+    Columns: vec_id, n_links, component_id (smallest vec_id of the group), kept
+    (whether the row is that one).
+    """
+    found = embeddings.near_duplicates(Store(spark, "embeddings"), table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
