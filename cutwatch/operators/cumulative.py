@@ -7,6 +7,10 @@ on ``group + order`` instead, so one group may span many partitions; each
 partition computes local running sums, a small table of per-partition totals
 gives every partition its offset within its group, and the offsets are joined
 back. The offset table has at most ``partitions + groups`` rows.
+
+The partitioned rows are checkpointed, because Spark samples the split points
+of a range partitioning anew for each use: offsets taken from a second
+partitioning would not fit the first.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cutwatch.session import shared_dir
+
 
 def running_total(
     df: DataFrame,
@@ -32,7 +38,8 @@ def running_total(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(g) for g in group]
-    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_pid", F.spark_partition_id())
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *group_cols, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_pid", *group).orderBy(*order)
     local = ranged.withColumn("_lpos", F.row_number().over(local_w)).withColumn(
         "_lcum", F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

@@ -85,7 +85,10 @@ def backfill_branch_kpi(
     """
     out = out_dir or job_dir(spark, "backfill_branch_kpi")
     frame = backfill_kpi_frame(spark, sf_dir, first, last)
-    frame.hint("rebalance", "cut_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("cut_date").parquet(out)
+    # A day has one row per branch: spread by day, the folders are written by all tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(tasks, "cut_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("cut_date").parquet(out)
     written = spark.read.parquet(out)
     return written.where((F.col("cut_date") >= date_lit(first)) & (F.col("cut_date") <= date_lit(last))).select(
         "cut_date", *KPI_COLUMNS

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cutwatch.functions.dates import day_of
 from cutwatch.functions.money import line_value, round_money
 from cutwatch.session import job_dir
+from cutwatch.sources.files import exists, remove_own
 from cutwatch.sources.schemas import BILLING, CUTS
 from cutwatch.sources.tables import conform, table_path
 
@@ -94,19 +95,6 @@ def clean_billing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.select("ts", day_of("ts").alias("bill_date"), "branch_id", "amount", "loaded_at"), quarantine
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str, finish) -> None:
     """Rewrite the ``part`` partitions that ``new`` touches, merged with what ``path`` stores there.
 
@@ -114,14 +102,14 @@ def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str,
     those partitions (collapsing repeats). The union is written to a staging
     folder first, because a table cannot be overwritten while it is read.
     """
-    if not _exists(spark, path):
+    if not exists(spark, path):
         # Nothing stored yet: write the table directly.
         finish(new).hint("rebalance", part).write.mode("error").partitionBy(part).parquet(path)
         return
     staged = os.path.join(path + "_staging", os.urandom(8).hex())
-    stored = spark.read.schema(new.schema).parquet(path)
-    touched = new.select(part).distinct()
-    old = stored.join(touched, part, "left_semi").select(*new.columns)
+    # Dates are few, and as literals they prune the stored partitions.
+    touched = [row[part] for row in new.select(part).distinct().collect()]
+    old = spark.read.schema(new.schema).parquet(path).where(F.col(part).isin(touched)).select(*new.columns)
     merged = finish(old.unionByName(new))
     merged.hint("rebalance", part).write.mode("error").partitionBy(part).parquet(staged)
     (
@@ -134,7 +122,7 @@ def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str,
         .partitionBy(part)
         .parquet(path)
     )
-    _delete_own(spark, staged)
+    remove_own(spark, staged)
 
 
 def append_quarantine(quarantine: DataFrame, path: str) -> None:

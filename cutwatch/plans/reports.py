@@ -9,7 +9,7 @@ they reach the Parquet scan.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,11 +127,16 @@ def available_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stock_available(Tables(spark, sf_dir).stock)
 
 
+def gate_billing(t: Tables, first: date, last: date) -> DataFrame:
+    """The billing rows that decide the report dates of ``[first, last]``: those of the days before them."""
+    return in_range(t.billing, first - timedelta(days=1), last)
+
+
 def billing_gate(
     spark: SparkSession, sf_dir: str, first: date = date(2025, 1, 2), last: date = date(2026, 7, 1)
 ) -> DataFrame:
     """Per report date, the previous day's net billing and whether it is above zero."""
-    return gate_columns(Tables(spark, sf_dir).billing, calendar(spark, first, last, "report_date"))
+    return gate_columns(gate_billing(Tables(spark, sf_dir), first, last), calendar(spark, first, last, "report_date"))
 
 
 def due_reports(
@@ -143,7 +148,7 @@ def due_reports(
 ) -> DataFrame:
     """CLOSING, DAILY or SKIP for each report date not yet in the run ledger."""
     t = Tables(spark, sf_dir)
-    out = decide_due(t.billing, calendar(spark, first, last, "report_date"), t.run_ledger, force)
+    out = decide_due(gate_billing(t, first, last), calendar(spark, first, last, "report_date"), t.run_ledger, force)
     return out.select("report_date", "decision", "closing_key")
 
 
@@ -175,7 +180,7 @@ def report_titles(
     daily reports carry the time the service actually sent them.
     """
     t = Tables(spark, sf_dir)
-    due = decide_due(t.billing, calendar(spark, first, last, "report_date"), t.run_ledger).where(
+    due = decide_due(gate_billing(t, first, last), calendar(spark, first, last, "report_date"), t.run_ledger).where(
         F.col("decision") != "SKIP"
     )
     polls = (

@@ -105,7 +105,7 @@ def test_csv_export_has_header(spark, sf, tmp_path):
     dates = spark.createDataFrame([(date(2026, 3, 17),)], "report_date date")
     ds = runs.report_datasets(runs.Tables(spark, sf), dates, date(2026, 3, 17), date(2026, 3, 17))
     out = str(tmp_path / "csv")
-    runs.write_datasets({"detail_month": ds["detail_month"]}, out, fmt="csv")
+    runs.write_datasets({"detail_month": ds["detail_month"]}, out, dates, fmt="csv")
     files = glob.glob(os.path.join(out, "detail_month", "report_date=2026-03-17", "*.csv"))
     assert files
     with open(files[0], encoding="utf-8") as fh:
