@@ -42,8 +42,10 @@ STRING = r"[A-Za-z0-9+/_=-]{20,}"
 #: Strings of the labelled sample.
 SHORT_STRING = r"[A-Za-z0-9+/_=-]{8,}"
 
-#: Added to each count of a pair, over this many characters that may follow.
-SMOOTHING, SYMBOLS = 0.5, 67
+#: A pair's chance leans on its second character's overall frequency as if by this many pairs.
+SMOOTHING = 10
+#: Characters that the judged strings are made of.
+SYMBOLS = 67
 #: Mean log-likelihood ratio above which a string is a secret.
 THRESHOLD = 0.7
 
@@ -120,11 +122,13 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
         seen = {row["pair"]: row["count"] for row in counts if row["random"] == random}
         if not seen:
             return [0.0] * (128 * 128)
-        after = Counter()
+        before, after = Counter(), Counter()
         for pair, n in seen.items():
-            after[ord(pair[0])] += n
+            before[pair[0]] += n
+            after[pair[1]] += n
+        overall = {b: (after[b] + 0.5) / (sum(after.values()) + 0.5 * SYMBOLS) for b in map(chr, range(128))}
         logs[random] = [
-            math.log((seen.get(chr(a) + chr(b), 0) + SMOOTHING) / (after[a] + SYMBOLS * SMOOTHING)) for a in range(128) for b in range(128)
+            math.log((seen.get(a + b, 0) + SMOOTHING * overall[b]) / (before[a] + SMOOTHING)) for a in map(chr, range(128)) for b in overall
         ]
     return [yes - no for yes, no in zip(logs[True], logs[False])]
 
