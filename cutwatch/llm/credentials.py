@@ -112,7 +112,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sampl
     string of either kind among them all ratios are 0.
     """
     share = F.pmod(F.xxhash64(F.lit("secret sample"), id_col), F.lit(1 << 30)) * (docs.count() / (1 << 30))
-    strings = labelled_strings(docs.where(share < sample_rows), text_col)
+    strings = labelled_strings(docs.where(share < sample_rows), text_col).groupBy("random", "string").count()
+    # An identifier is used again, while a secret that the rules miss stands alone.
+    strings = strings.where("random or count > 1").drop("count")
     pairs = strings.where(F.length("string") > 1).select(
         "random", F.explode(F.transform(F.sequence(F.lit(1), F.length("string") - 1), lambda i: F.substring("string", i, 2))).alias("pair")
     )

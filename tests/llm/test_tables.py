@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,19 +95,21 @@ def test_mix_meets_targets_and_reruns_agree(spark):
 def test_secrets_by_rules_and_by_models(spark):
     draw = random.Random(6)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    verbs, nouns = ("get", "set", "find", "load", "make", "drop"), ("Customer", "Account", "Setting", "Number", "Stream", "Module", "Report")
+    names = [verb + one + other for verb in verbs for one in nouns for other in nouns]
     # All keys and tokens here are random strings made up for the test.
     rows = []
     for k in range(300):
         secret = "".join(draw.choice(letters) for _ in range(32))
-        rows.append((k, f"set api_key: '{secret}' in configuration_settings_module or customerAccountRepository é"))
-    rows.append((900, "loose " + "".join(draw.choice(letters) for _ in range(40)) + " and internationalizationSettings"))
+        rows.append((k, f"set api_key: '{secret}' in {names[k % 90]} or {names[k % 80]} é"))
+    rows.append((900, "loose " + "".join(draw.choice(letters) for _ in range(40)) + " and loadCustomerSettingReportStream"))
     rows += [(901, "secret: token: abcdefgh AKIAABC"), (902, None), (903, "é AKIA" + "Q7" * 10 + " token=" + "0a" * 12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = credentials.find_secrets(docs, credentials.train(docs)).select(
         "doc_id", credentials.listed(F.col("secrets")).alias("spans"), credentials.masked(F.col("text"), F.col("secrets")).alias("masked")
     )
     found = {row["doc_id"]: row for row in found.collect()}
-    assert found[0]["spans"] == "assign:4:46" and re.match(r"set \[secret\]' in configuration_settings_module or cust", found[0]["masked"])
+    assert found[0]["spans"] == "assign:4:46" and found[0]["masked"] == f"set [secret]' in {names[0]} or {names[0]} é"
     assert found[900]["spans"] == "random:6:46"
     assert found[901]["spans"] == "" and found[902]["spans"] == "" and found[902]["masked"] is None
     assert found[903]["spans"] == "access:2:26,assign:27:57,hex:33:57" and found[903]["masked"] == "é [secret] [secret]"
