@@ -33,21 +33,22 @@ def sum_money(c: str | Column, dtype=MONEY) -> Column:
     return round_money(F.coalesce(F.sum(_c(c)), F.lit(0)), dtype)
 
 
+def number(c: str | Column) -> Column:
+    """The value of text that is a number with a decimal point, blanks around it ignored; NULL for other text."""
+    text = F.trim(_c(c).cast("string"))
+    return F.when(text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)$"), text).try_cast("decimal(38,6)")
+
+
 def money_text(c: str | Column) -> Column:
-    """Brazilian money text: ``R$ 1.234,56``, ``R$ -1.234,56``; NULL gives ``R$ 0,00``.
+    """Brazilian money text: ``R$ 1.234,56``, ``R$ -1.234,56``; NULL and what is no number give ``R$ 0,00``.
 
     The value is rounded half away from zero first, because ``format_number``
     itself rounds half to even.
     """
-    v = F.coalesce(F.round(_c(c).cast("decimal(38,6)"), 2), F.lit(0).cast("decimal(38,2)"))
+    v = F.coalesce(F.round(number(c), 2), F.lit(0).cast("decimal(38,2)"))
     return F.concat(F.lit("R$ "), F.translate(F.format_number(v, 2), ",.", ".,"))
 
 
 def whole_units(c: str | Column) -> Column:
     """Whole number with halves to the even neighbour (2.5 -> 2); NULL gives 0."""
     return F.coalesce(F.bround(_c(c), 0), F.lit(0)).cast("long")
-
-
-def coerced_total(c: str | Column, dtype=MONEY) -> Column:
-    """Aggregate: sum in which NULL and non-numeric values count as 0."""
-    return F.coalesce(F.sum(_c(c).try_cast("decimal(38,6)")), F.lit(0)).cast(dtype)

@@ -128,9 +128,9 @@ def top_products(summary: DataFrame, n: int = 5, keys: list[str] | None = None)
     )
 
 
-def sort_summary(summary: DataFrame) -> DataFrame:
-    """Value descending, then description with NULLs last, across all branches."""
-    return summary.orderBy(F.desc("cut_value"), F.asc_nulls_last("description"))
+def summary_order() -> list[Column]:
+    """Reading order of a summary: highest value first, then by description."""
+    return [F.desc_nulls_first("cut_value"), *map(F.asc_nulls_last, ("description", "branch_id", "product_id"))]
 
 
 def sort_top(top: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -154,8 +154,8 @@ __all__ = [
     "free_stock",
     "product_cut_totals",
     "product_summary",
-    "sort_summary",
     "summary_from_totals",
+    "summary_order",
     "sort_top",
     "summary_per_day",
     "summary_per_month",

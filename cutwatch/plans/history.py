@@ -11,13 +11,14 @@ the fact rows.
 from __future__ import annotations
 
 from datetime import date, timedelta
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cutwatch.functions.dates import day_of, month_key, report_close
 from cutwatch.functions.money import line_value, round_money, sum_money
-from cutwatch.functions.rates import ABOVE, BELOW, ON, rate_pct, rate_status
+from cutwatch.functions.rates import ABOVE, BELOW, ON, rate_pct, rate_status, rounded_rate_status
 from cutwatch.operators.gate import billing_gate, daily_net_billing
 from cutwatch.operators.kpi import KPI_COLUMNS, TOTAL, daily_branch_totals, kpi_over_periods
 from cutwatch.operators.periods import (
@@ -104,6 +105,41 @@ def monthly_branch_kpi(
     return kpi_over_periods(daily, month_periods(spark, first_month, last_month), ["month"])
 
 
+def target_scenarios(
+    spark: SparkSession,
+    sf_dir: str,
+    targets: tuple[Decimal, ...] = (Decimal("0.02"), Decimal("0.03"), Decimal("0.04"), Decimal("0.05")),
+) -> DataFrame:
+    """How every month's branch KPI would have stood against each of several targets, in percent.
+
+    Per target and branch, TOTAL included: the months above, below and on the
+    target, and the cut value beyond it in the months above.
+    """
+    cut, revenue = F.col("cut_value"), F.col("revenue")
+    judged = [
+        F.struct(
+            F.lit(target).cast("decimal(5,2)").alias("target_pct"),
+            F.when(F.col("branch_id") == TOTAL, rounded_rate_status(cut, revenue, target))
+            .otherwise(rate_status(cut, revenue, target))
+            .alias("judged"),
+            (cut - revenue * F.lit(target) / 100).alias("excess"),
+        )
+        for target in targets
+    ]
+    rows = monthly_branch_kpi(spark, sf_dir).select("branch_id", F.inline(F.array(*judged)))
+
+    def months(status: str) -> Column:
+        return F.count(F.when(F.col("judged") == status, 1)).alias(f"{status.lower()}_months")
+
+    return rows.groupBy("target_pct", "branch_id").agg(
+        F.count(F.lit(1)).alias("months"),
+        months(ABOVE),
+        months(BELOW),
+        months(ON),
+        sum_money(F.when(F.col("judged") == ABOVE, F.col("excess")), WIDE_MONEY).alias("excess_value"),
+    )
+
+
 def month_to_date_kpi_by_day(
     spark: SparkSession, sf_dir: str, first: date = SPAN_FIRST, last: date = SPAN_LAST
 ) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cutwatch.functions.dates import day_of
-from cutwatch.functions.money import line_value, round_money
+from cutwatch.functions.money import line_value, number, round_money, sum_money
 from cutwatch.session import job_dir
 from cutwatch.sources.files import exists, remove_own
-from cutwatch.sources.schemas import BILLING, CUTS
+from cutwatch.sources.schemas import BILLING, CUTS, WIDE_MONEY
 from cutwatch.sources.tables import conform, table_path
 
 CUT_KEY = ["ts", "branch_id", "product_id", "order_id", "qty", "unit_price"]
@@ -182,3 +182,26 @@ def ingest_billing(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
     """Validate, de-duplicate and store the billing rows of ``sf_dir``; returns the clean table."""
     out = out_dir or job_dir(spark, "ingest_billing")
     return ingest_bills(spark, spark.read.parquet(table_path(sf_dir, "billing")), out)
+
+
+def load_text_billing(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Daily billing from rows whose ``amount`` is text, so that a bad value never stops the gate.
+
+    An amount that is no number counts as 0, and its row goes to
+    ``out_dir/quarantine`` with the text as it came. Returns one row per day:
+    bill_date, records, malformed, net_revenue (of rows with a branch) and
+    has_billing, whether that is above 0.
+    """
+    typed = raw.withColumn("value", number("amount"))
+    append_quarantine(typed.where("value is null").drop("value"), os.path.join(out_dir, "quarantine"))
+    branches = typed.groupBy(day_of("ts").alias("bill_date"), "branch_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(F.col("value").isNull(), 1)).alias("malformed"),
+        F.when(F.col("branch_id").isNotNull(), sum_money("value")).alias("net"),
+    )
+    days = branches.groupBy("bill_date").agg(
+        F.sum("records").alias("records"),
+        F.sum("malformed").alias("malformed"),
+        F.coalesce(F.sum("net"), F.lit(0)).cast(WIDE_MONEY).alias("net_revenue"),
+    )
+    return days.withColumn("has_billing", F.col("net_revenue") > 0)

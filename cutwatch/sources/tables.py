@@ -116,7 +116,7 @@ def read_jdbc_table(
     """Read one relation of an operational database into the declared schema of table ``name``.
 
     ``column_map`` maps our column names to the source's (for example
-    ``{"qty": "QTCORTADA"}``). With ``partition_column`` and ``bounds`` the
+    ``{"qty": "QTY_CUT"}``, in either case). With ``partition_column`` and ``bounds`` the
     read is split into ``partitions`` parallel range queries. Numbers are cast
     to the declared decimals on read, so later arithmetic keeps its scale.
     """
@@ -131,15 +131,11 @@ def read_jdbc_table(
             .option("numPartitions", str(partitions))
         )
     raw = reader.load()
-    renamed = raw.select(*[F.col(src).alias(ours) for ours, src in column_map.items()])
+    raw = raw.toDF(*[name.strip().upper() for name in raw.columns])
+    renamed = raw.select(*[F.col(src.upper()).alias(ours) for ours, src in column_map.items()])
     return conform(renamed, TABLES[name])
 
 
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Trim and lower-case column names, so sources that differ only in name case line up."""
-    return df.toDF(*[c.strip().lower() for c in df.columns])
-
-
 def bound_query(spark: SparkSession, sql: str, params: dict) -> DataFrame:
     """Run SQL with named parameters (``:name``).
 

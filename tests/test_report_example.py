@@ -106,7 +106,7 @@ def test_empty_period_still_has_total(spark, example):
 
 
 def test_bundle_and_sorted_detail(spark, example):
-    from cutwatch.operators.detail import cut_detail, sort_detail
+    from cutwatch.operators.detail import cut_detail, detail_order
     from cutwatch.operators.periods import dates_frame
     from cutwatch.plans.runs import report_bundle
     from cutwatch.sources.tables import Tables, in_range
@@ -118,5 +118,5 @@ def test_bundle_and_sorted_detail(spark, example):
     assert kpi[("yesterday", "TOTAL")] == Decimal("66.00") and kpi[("month", "1")] == Decimal("81.00")
     lines = cut_detail(in_range(t.cuts, date(2024, 3, 1), date(2024, 3, 16)), t.products, t.stock, t.order_headers,
                        t.supervisors, t.reps, with_line_value=True)
-    ordered = [(r["order_id"], r["line_value"]) for r in sort_detail(lines).collect()]
+    ordered = [(r["order_id"], r["line_value"]) for r in lines.orderBy(*detail_order()).collect()]
     assert ordered[0][0] == 104 and ordered[1][0] == 101
