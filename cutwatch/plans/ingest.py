@@ -95,6 +95,12 @@ def clean_billing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.select("ts", day_of("ts").alias("bill_date"), "branch_id", "amount", "loaded_at"), quarantine
 
 
+def stored_days(new: DataFrame, path: str, part: str) -> DataFrame:
+    """What ``path`` stores in the ``part`` partitions that ``new`` touches; no other partition is read."""
+    touched = [row[part] for row in new.select(part).distinct().collect()]
+    return new.sparkSession.read.schema(new.schema).parquet(path).where(F.col(part).isin(touched)).select(*new.columns)
+
+
 def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str, finish) -> None:
     """Rewrite the ``part`` partitions that ``new`` touches, merged with what ``path`` stores there.
 
@@ -107,9 +113,7 @@ def merge_partitions(spark: SparkSession, new: DataFrame, path: str, part: str,
         finish(new).hint("rebalance", part).write.mode("error").partitionBy(part).parquet(path)
         return
     staged = os.path.join(path + "_staging", os.urandom(8).hex())
-    # Dates are few, and as literals they prune the stored partitions.
-    touched = [row[part] for row in new.select(part).distinct().collect()]
-    old = spark.read.schema(new.schema).parquet(path).where(F.col(part).isin(touched)).select(*new.columns)
+    old = stored_days(new, path, part)
     merged = finish(old.unionByName(new))
     merged.hint("rebalance", part).write.mode("error").partitionBy(part).parquet(staged)
     (
