@@ -26,7 +26,9 @@ from cutwatch.llm.stored import Store
 BLOCK_VECTORS = 2048
 #: Most pivots of all labels together; they are broadcast.
 MOST_PIVOTS = 4096
-LEAF_VECTORS = 48
+LEAF_VECTORS = 64
+#: Balls with few vectors, one after the other, from which on the rest counts as scattered.
+FRUITLESS_BALLS = 24
 #: Allowance for rounding when whole nodes are judged by their distance.
 SLACK = 1e-9
 
@@ -42,15 +44,31 @@ class Node:
 
 
 def cover_tree(vectors: np.ndarray, members: np.ndarray) -> Node:
-    """Cover tree of the unit vectors at ``members``; each level's balls have half the radius of the one above."""
+    """Cover tree of the unit vectors at ``members``; each level's balls have half the radius of the one above.
+
+    Vectors that lie scattered, with hardly another within half the radius,
+    would make a ball each. They stay together in one flat node, which is
+    compared as a matrix.
+    """
     center = vectors[members[0]]
     away = np.linalg.norm(vectors[members] - center, axis=1)
     node = Node(members, center, float(away.max()))
-    if len(members) > LEAF_VECTORS and node.radius > SLACK:
-        while len(members):
-            near = np.linalg.norm(vectors[members] - vectors[members[0]], axis=1) <= node.radius / 2
+    if len(members) <= LEAF_VECTORS or node.radius <= SLACK:
+        return node
+    scattered, tried = [], 0
+    while len(members) and tried < FRUITLESS_BALLS:
+        near = np.linalg.norm(vectors[members] - vectors[members[0]], axis=1) <= node.radius / 2
+        if np.count_nonzero(near) >= LEAF_VECTORS / 4:
             node.inner.append(cover_tree(vectors, members[near]))
-            members = members[~near]
+            tried = 0
+        else:
+            scattered.append(members[near])
+            tried += 1
+        members = members[~near]
+    rest = np.concatenate([members, *scattered])
+    if node.inner and len(rest):
+        away = np.linalg.norm(vectors[rest] - center, axis=1)
+        node.inner.append(Node(rest, center, float(away.max())))
     return node
 
 
@@ -88,12 +106,14 @@ class Linker:
                 self.links[b.members] += self.weights[a.members].sum()
             self.join(np.concatenate([a.members, b.members]))
         elif not a.inner and not b.inner:
-            near = self.vectors[a.members] @ self.vectors[b.members].T >= self.cosine
-            self.links[a.members] += near @ self.weights[b.members]
+            rows, columns = np.nonzero(self.vectors[a.members] @ self.vectors[b.members].T >= self.cosine)
+            self.links[a.members] += np.bincount(rows, self.weights[b.members[columns]], len(a.members)).astype(np.int64)
             if a is not b:
-                self.links[b.members] += near.T @ self.weights[a.members]
-            for row in np.flatnonzero(near.any(axis=1)):
-                self.join(np.append(b.members[near[row]], a.members[row]))
+                self.links[b.members] += np.bincount(columns, self.weights[a.members[rows]], len(b.members)).astype(np.int64)
+            cuts = np.flatnonzero(np.diff(rows)) + 1
+            for row, found in zip(rows[np.append(0, cuts)] if len(rows) else (), np.split(columns, cuts)):
+                if a is not b or len(found) > 1:
+                    self.join(np.append(b.members[found], a.members[row]))
         elif a is b:
             for k, one in enumerate(a.inner):
                 for other in a.inner[k:]:
