@@ -177,6 +177,37 @@ def rolling_cut_rate_7d(
     )
 
 
+def unusual_cut_days(
+    spark: SparkSession,
+    sf_dir: str,
+    first: date = SPAN_FIRST,
+    last: date = SPAN_LAST,
+    baseline_days: int = 28,
+    least_rates: int = 14,
+    deviations: float = 3.0,
+) -> DataFrame:
+    """Each branch's daily cut rate against its own level on the days before.
+
+    The baseline of a day are the branch's daily rates of the ``baseline_days``
+    calendar days before it; days with fewer than ``least_rates`` of them have
+    no row. A rate more than ``deviations`` standard deviations above the
+    baseline's mean is unusual.
+    """
+    rate = F.col("rate_pct")
+    daily = backfill_kpi_frame(spark, sf_dir, first, last).where((F.col("branch_id") != TOTAL) & (F.col("revenue") > 0))
+    before = Window.partitionBy("branch_id").orderBy(F.unix_date("cut_date")).rangeBetween(-baseline_days, -1)
+    judged = daily.select(
+        "cut_date",
+        "branch_id",
+        "rate_pct",
+        F.count(rate).over(before).alias("baseline_days"),
+        F.avg(rate).over(before).alias("baseline_mean"),
+        F.stddev_samp(rate).over(before).alias("baseline_sd"),
+    )
+    limit = F.col("baseline_mean") + F.lit(deviations) * F.col("baseline_sd")
+    return judged.where(F.col("baseline_days") >= least_rates).withColumn("is_unusual", rate > limit)
+
+
 def above_target_days(spark: SparkSession, sf_dir: str, first: date = SPAN_FIRST, last: date = SPAN_LAST) -> DataFrame:
     """Per branch and month, days above, below and on target, and the worst day."""
     daily = backfill_kpi_frame(spark, sf_dir, first, last).where(F.col("branch_id") != TOTAL)
