@@ -27,9 +27,23 @@ from cutwatch.llm.stored import Store
 
 #: Letters that a character may stand for.
 LOOK_ALIKES = {
-    "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
-    "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e",
-}
+    "0": "o",
+    "1": "il",
+    "2": "z",
+    "3": "e",
+    "4": "a",
+    "5": "s",
+    "6": "g",
+    "7": "t",
+    "8": "b",
+    "9": "g",
+    "@": "a",
+    "$": "s",
+    "!": "i",
+    "|": "il",
+    "+": "t",
+    "€": "e",
+}
 SEPARATORS = " .-_*"
 SPACED = re.compile(r"(?<!\w)\w([ .\-_*])\w(?:\1\w)+(?!\w)")
 DRAWN_OUT = re.compile(r"(\w)\1\1+")
