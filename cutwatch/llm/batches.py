@@ -9,7 +9,7 @@ piece of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +65,7 @@ def _odd_powers(base: int, n: int) -> np.ndarray:
         return np.cumprod(np.concatenate([[np.uint64(1)], np.full(max(n - 1, 0), base, np.uint64)]), dtype=np.uint64)
 
 
-@cache
+@lru_cache(2)
 def _hash_tables(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Random values of the 256 bytes; powers of an odd base and of its inverse modulo 2**64."""
     base = 0x9E3779B97F4A7C15
@@ -105,7 +105,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        size = 1 << max(len(self.buffer), PIECE_BYTES).bit_length()
+        size = PIECE_BYTES if len(self.buffer) <= PIECE_BYTES else 1 << len(self.buffer).bit_length()
         values, powers, inverse = _hash_tables(size)
         total = np.zeros(len(self.buffer) + 1, np.uint64)
         with np.errstate(over="ignore"):

@@ -20,14 +20,13 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import cached_property
 from heapq import heappop, heappush
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -235,7 +234,7 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts, and remembers the ids of the matches it has met."""
+    """Encodes texts, and remembers the ids of the matches it has met. A task has its own."""
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
@@ -288,21 +287,17 @@ def default_vocabulary(folder: str | None = None) -> Vocabulary:
     return Vocabulary.read(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-@cache
-def encoder_of(shared: Broadcast) -> Encoder:
-    """One encoder for each vocabulary and Python worker."""
-    return Encoder(shared.value)
-
-
 def encode_column(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
     """Column ``array<int>`` with the token ids of ``text``; null counts as empty, and empty gives no ids."""
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        rows = list(encoded(encoder_of(shared), texts))
-        offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows]).astype(np.int32))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
+        for texts in batches:
+            rows = [row.astype(np.int32) for row in encoded(encoder, texts)]
+            offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *rows]))
 
     return ids(text)
 
@@ -330,11 +325,13 @@ def round_trip(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Col
     shared = spark.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
-    def digests(texts: pa.Array) -> pa.Array:
-        rows = [
-            (len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(shared.value.decode(ids)).hexdigest())
-            for ids in encoded(encoder_of(shared), texts)
-        ]
-        return pa.array([dict(zip(RESULT.names, row)) for row in rows], RESULT)
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(shared.value)
+        for texts in batches:
+            rows = [
+                (len(ids), hashlib.sha256(ids.astype("<u4")).hexdigest(), hashlib.sha256(shared.value.decode(ids)).hexdigest())
+                for ids in encoded(encoder, texts)
+            ]
+            yield pa.array([dict(zip(RESULT.names, row)) for row in rows], RESULT)
 
     return digests(text)
