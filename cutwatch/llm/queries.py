@@ -86,8 +86,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     n_repeat_words, base_failed, kept.
     """
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    ratios = quality.train(docs, table(spark, folder, "labels").where("quality = 1"))
-    judged = docs.select("doc_id", quality.judge(spark, ratios, F.col("text")).alias("found"))
+    likeness = quality.train(Store(spark, "quality"), docs, table(spark, folder, "labels").where("quality = 1"))
+    judged = docs.select("doc_id", quality.judge(spark, likeness, F.col("text")).alias("found"))
     return judged.select("doc_id", "found.*").drop("ratio")
 
 

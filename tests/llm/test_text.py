@@ -47,7 +47,7 @@ def test_forgotten_matches_are_encoded_again(vocabulary, monkeypatch):
 
 def test_quality_measures(spark):
     rows = [*texts(2, 300), "same line\n" * 3 + "other", "a b c d a b c"]
-    judged = quality.judge_texts(pa.array(rows), np.zeros(1 << quality.BUCKET_BITS), 0.0).to_pylist()
+    judged = quality.judge_texts(pa.array(rows), quality.Likeness(np.zeros(0, np.int64), np.zeros(1)), 0.0).to_pylist()
     for text, found in zip(rows, judged):
         words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
         windows = list(zip(words, words[1:], words[2:]))
