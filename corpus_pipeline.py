@@ -17,8 +17,13 @@ from cutwatch.sources.tables import table_path
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose text has a language; texts that are null or without letters have none."""
+    """Documents whose text has a language; texts that are null or without letters have none.
+
+    Without any labelled document there are no languages to tell apart, and every text with a letter stays.
+    """
     model = language.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language.identify(spark, model, F.col("text"))["lang_pred"] != language.UNDETERMINED)
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -27,3 +29,10 @@ def test_each_stage_takes_effect(spark, tmp_path):
     encoded = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert encoded and all(len(row["ids"]) == row["n_tokens"] > 0 for row in encoded)
     assert {1, 3}.isdisjoint(row["doc_id"] for row in encoded)
+
+
+def test_documents_stay_when_none_has_a_language(spark, tmp_path):
+    rows = [(1, "12345 !!"), (2, "some words"), (3, None), (4, "日本")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identified(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and {row["doc_id"] for row in kept.collect()} == {2, 4}
