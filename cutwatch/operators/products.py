@@ -133,9 +133,9 @@ def summary_order() -> list[Column]:
     return [F.desc_nulls_first("cut_value"), *map(F.asc_nulls_last, ("description", "branch_id", "product_id"))]
 
 
-def sort_top(top: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Branches in text order, ranks ascending."""
-    return top.orderBy(*(keys or []), "branch_id", "rank")
+def top_order() -> list[Column]:
+    """Reading order of a ranking: branches in text order, ranks ascending."""
+    return [F.asc("branch_id"), F.asc("rank")]
 
 
 def summary_per_day(cuts: DataFrame, products: DataFrame, stock: DataFrame, day_col: str = "cut_date") -> DataFrame:
@@ -156,7 +156,7 @@ __all__ = [
     "product_summary",
     "summary_from_totals",
     "summary_order",
-    "sort_top",
+    "top_order",
     "summary_per_day",
     "summary_per_month",
     "top_products",

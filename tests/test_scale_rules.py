@@ -68,3 +68,12 @@ def test_text_that_is_no_number(spark):
     rows = spark.createDataFrame([("12.5",), (" -3 ",), ("1,5",), ("n/d",), ("",), (None,), ("1e3",)], "t string")
     found = [(None if row[0] is None else float(row[0]), row[1]) for row in rows.select(number("t"), money_text("t")).collect()]
     assert found == [(12.5, "R$ 12,50"), (-3.0, "R$ -3,00"), *[(None, "R$ 0,00")] * 5]
+
+
+def test_rankings_are_exported_by_branch_and_rank(spark, data_dir, tmp_path):
+    out = runs.ordered_report_export(spark, os.path.join(data_dir, "sf0.01"), out_dir=str(tmp_path))
+    assert {"top_yesterday", "top_month"} <= {row["dataset"] for row in out.select("dataset").distinct().collect()}
+    top = spark.read.parquet(os.path.join(tmp_path, "top_month")).orderBy("position").collect()
+    places = [(row["branch_id"], row["rank"]) for row in top]
+    assert len({branch for branch, _ in places}) > 1 and places == sorted(places)
+    assert [row["position"] for row in top] == list(range(1, len(top) + 1))
