@@ -25,7 +25,7 @@ from math import ceil, comb, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cutwatch.llm.batches import Words, by_piece, in_document, lower_ascii, mix, sum_by_document, text_bytes, windows
@@ -184,13 +184,18 @@ def without_partner(sampled: DataFrame) -> DataFrame:
     return counts.where(F.col("private") >= too_many).select("set")
 
 
+def shared_entries(sets: DataFrame) -> DataFrame:
+    """Rows (id, n, shingle, lists) of the shingles that several sets have; ``lists`` is the number of these sets."""
+    entries = sets.select("id", "n", F.explode("shingles").alias("shingle"))
+    # Counts combine before they move and a join can split a frequent shingle; a window would take all its sets to one task.
+    shared = entries.groupBy("shingle").agg(F.count(F.lit(1)).alias("lists")).where("lists > 1")
+    return entries.join(shared, "shingle")
+
+
 def families(store: Store, sets: DataFrame) -> DataFrame:
     """Rows (node, component): sets that share one of the rare shingles that linked sets must share."""
-    entries = sets.select("id", "n", F.explode("shingles").alias("shingle"))
-    # A window moves the entries once; counting apart and joining back would move them twice.
-    lists = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
     rare_first = F.array_sort(F.collect_list(F.struct("lists", "shingle")))
-    ordered = entries.withColumn("lists", lists).where("lists > 1").groupBy("id", "n").agg(rare_first.alias("shared"))
+    ordered = shared_entries(sets).groupBy("id", "n").agg(rare_first.alias("shared"))
     needed = F.ceil(F.col("n") * PERCENT / 100)
     # Of the n - needed + 1 rarest shingles, the private ones lead to no other set.
     first = ordered.withColumn("length", (F.size("shared") - needed + 1).cast("int")).where("length > 0")
