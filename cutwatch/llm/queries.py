@@ -12,7 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cutwatch.llm import bpe, chats, credentials, embeddings, language, licenses, mixing, quality, shingles, toxicity
+from cutwatch.llm import (
+    bpe,
+    chats,
+    credentials,
+    embeddings,
+    language,
+    licenses,
+    mixing,
+    personal,
+    prefixes,
+    quality,
+    shingles,
+    toxicity,
+    vector_codes,
+)
 from cutwatch.llm.stored import Store
 from cutwatch.sources.tables import table_path
 
@@ -143,3 +157,43 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """
     found = embeddings.near_duplicates(Store(spark, "embeddings"), table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def conversation_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """Prefix tree of all conversations after an edit of each.
+
+    In every block of 20 ids, a conversation takes its first zero to three
+    turns from the block's first one. Columns: conv_id, depth, parent_conv_id,
+    n_convs, n_children, n_leaves, saved_tokens, ends_sha256.
+    """
+    turns = table(spark, folder, "conversations")
+    own = F.col("conv_id")
+    edits = turns.where(own.isNotNull()).select(own, (own - own % 20).alias("base_id"), fold(own, 4).alias("head")).distinct()
+    return prefixes.prefix_tree(Store(spark, "prefixes"), turns, edits)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every finite embedding as four code bytes, with what the code loses.
+
+    Columns: vec_id, code (hexadecimal), error, label_error (of all rows with
+    the label), codebooks_sha256.
+    """
+    return vector_codes.compressed(Store(spark, "vector_codes"), table(spark, folder, "embeddings"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has e-mail and network addresses, card and phone numbers.
+
+    Columns: doc_id; n_email, n_ip, n_card and n_phone, the matches of each
+    rule; base_sha256, the digest of the rules' spans; spans, those and the ones
+    that the classifier adds, as ``kind:start:end``.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal.find_personal_data(spark, personal.train(Store(spark, "personal"), docs), F.col("text")).alias("found"))
+    base = F.filter("found", lambda span: span["ruled"])
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal.KINDS],
+        F.sha2(personal.listed(base), 256).alias("base_sha256"),
+        personal.listed(F.col("found")).alias("spans"),
+    )

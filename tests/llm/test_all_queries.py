@@ -62,6 +62,7 @@ BY_DOCUMENT = [
     queries.document_licences,
     queries.document_toxicity,
     queries.document_duplicates,
+    queries.document_personal_data,
 ]
 
 
@@ -81,7 +82,7 @@ def empty(spark, tmp_path_factory):
     return written(spark, tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.mark.parametrize("query", [*BY_DOCUMENT, queries.embedding_duplicates, queries.chat_texts])
+@pytest.mark.parametrize("query", [*BY_DOCUMENT, queries.embedding_duplicates, queries.chat_texts, queries.embedding_codes, queries.conversation_tree])
 def test_empty_tables_give_empty_results(spark, empty, query):
     assert query(spark, empty).collect() == []
 
@@ -98,6 +99,18 @@ def test_embeddings_without_a_direction_link_with_nothing(spark, odd):
     assert rows == alone | {5: (2, 5, True), 6: (2, 5, False), 7: (2, 5, False)}
 
 
+def test_odd_vectors_are_coded_as_far_as_finite(spark, odd):
+    rows = {row["vec_id"]: (row["code"], row["error"]) for row in queries.embedding_codes(spark, odd).collect()}
+    assert sorted(rows) == [2, 5, 6, 7, 8, 9, 10, 11]
+    assert rows[5] == rows[6] == rows[11] and rows[5][1] == 0
+
+
+def test_tree_of_odd_conversations(spark, odd):
+    rows = queries.conversation_tree(spark, odd).collect()
+    assert {(row["conv_id"], row["depth"]) for row in rows if row["depth"] == 0} == {(1, 0)}
+    assert max(row["n_convs"] for row in rows) == 3
+
+
 def test_chats_keep_the_longest_snapshot(spark, odd):
     rows = {row["conv_id"]: (row["n_turns"], row["n_snapshots"], row["text"]) for row in queries.chat_texts(spark, odd).collect()}
     hello = "<|im_start|>user\nhello<|im_end|>\n"
