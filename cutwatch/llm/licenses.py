@@ -119,13 +119,17 @@ def scan(text: str) -> dict:
     words = text.encode().translate(TO_WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
     places, base, labels, allowed, tagged = [], set(), set(), [], False
+    counted = blanks = 0  # blanks up to the last base phrase
     for end, phrase in automaton().iter(line):
         if phrase == TAG:
             tagged = True
             continue
         label = BASE_PHRASES.get(phrase)
         if label:
-            places.append(line.count(" ", 0, end - len(phrase)) - 1)
+            start = end - len(phrase)
+            blanks += line.count(" ", counted, start) if start >= counted else -line.count(" ", start, counted)
+            counted = start
+            places.append(blanks - 1)
             base.add(label)
         label = label or NOTICES[phrase]
         labels.add(label)
