@@ -9,7 +9,7 @@ more than scanning inverted lists, which the large sets do.
 Before that, large sets without a partner go. A set that links has at most a
 quarter of its shingles to itself, which shows in a hashed sample of about
 ``SAMPLED`` of them: it is put aside when the sample holds so many private ones
-that a linked set would show them less than once in 10**9. What remains is near
+that a linked set would show them less than once in 10**18. What remains is near
 copies for the most part. Their shingles are ordered from rare to frequent; two
 linked sets share one among the first quarter, so the lists of these join sets
 into families. Families are compared in blocks, and each block returns only as
@@ -37,7 +37,7 @@ WORDS = 5
 PERCENT = 75
 #: Times that a shingle is shuffled or sorted on the way through the inverted lists.
 LIST_COST = 5
-SAMPLED = 64
+SAMPLED = 128
 #: Most sets and shingles in one block of a family.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 LISTS_AT_ONCE = 4096
@@ -121,7 +121,8 @@ def set_column(text: Column, sample: bool) -> Column:
     def sets(texts: pa.Array) -> pa.Array:
         return by_piece(lambda piece: described(piece, sample), texts, kind)
 
-    return sets(text)
+    # Otherwise a filter on the result would run the function a second time.
+    return sets.asNondeterministic()(text)
 
 
 def shingle_column(text: Column) -> Column:
@@ -139,9 +140,9 @@ def shingle_column(text: Column) -> Column:
 
 
 def most_private(expected: float) -> int:
-    """A number of private shingles that a Poisson mean of ``expected`` reaches less than once in 10**9 (Chernoff bound)."""
+    """A number of private shingles that a Poisson mean of ``expected`` reaches less than once in 10**18 (Chernoff bound)."""
     k = ceil(expected) + 1
-    while k * log(k / expected) - k + expected < log(1e9):
+    while k * log(k / expected) - k + expected < log(1e18):
         k += 1
     return k
 
@@ -216,7 +217,7 @@ def block_links(sets: pa.Table) -> pa.Table:
     row, column = row[in_lists], number[column[in_lists]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(ids), len(ids)), np.float32)
+    overlap = np.zeros((len(ids), len(ids)))
     for start in range(0, number[-1] + 1 if len(number) else 0, LISTS_AT_ONCE):
         low, high = np.searchsorted(column, [start, start + LISTS_AT_ONCE])
         held = np.zeros((len(ids), LISTS_AT_ONCE), np.float32)
