@@ -174,7 +174,8 @@ def judged_strings(text: Column) -> Column:
     def strings(texts: pa.Array) -> pa.Array:
         return pa.array([described(text.as_py() or "") for text in texts], kind)
 
-    return strings(text)
+    # Otherwise a filter on the result would run the function a second time.
+    return strings.asNondeterministic()(text)
 
 
 def chances(counts: np.ndarray) -> np.ndarray:
