@@ -27,19 +27,15 @@ TOTAL = "TOTAL"
 KPI_COLUMNS = ["branch_id", "cut_value", "revenue", "rate_pct", "deviation_pct", "status"]
 
 
-def daily_branch_totals(cuts: DataFrame, billing: DataFrame) -> DataFrame:
-    """Unrounded cut value and revenue per calendar day and branch.
-
-    Columns: ``day, branch_id, cut_sum, revenue_sum, cut_rows, bill_rows``.
-    NULL prices and amounts add nothing; a NULL branch forms its own group.
-    Every row counts, repeats included.
-    """
+def fact_amounts(cuts: DataFrame, billing: DataFrame, *more: str) -> DataFrame:
+    """Cut lines and billing rows as one table: ``day, branch_id, cut_amount, bill_amount, is_cut`` and the columns ``more``."""
     c = cuts.select(
         day_of("ts").alias("day"),
         "branch_id",
         line_value().cast(LINE_SUM).alias("cut_amount"),
         F.lit(None).cast(AMOUNT_SUM).alias("bill_amount"),
         F.lit(1).alias("is_cut"),
+        *more,
     )
     b = billing.select(
         day_of("ts").alias("day"),
@@ -47,9 +43,20 @@ def daily_branch_totals(cuts: DataFrame, billing: DataFrame) -> DataFrame:
         F.lit(None).cast(LINE_SUM).alias("cut_amount"),
         F.col("amount").cast(AMOUNT_SUM).alias("bill_amount"),
         F.lit(0).alias("is_cut"),
+        *more,
     )
+    return c.unionByName(b)
+
+
+def daily_branch_totals(cuts: DataFrame, billing: DataFrame) -> DataFrame:
+    """Unrounded cut value and revenue per calendar day and branch.
+
+    Columns: ``day, branch_id, cut_sum, revenue_sum, cut_rows, bill_rows``.
+    NULL prices and amounts add nothing; a NULL branch forms its own group.
+    Every row counts, repeats included.
+    """
     return (
-        c.unionByName(b)
+        fact_amounts(cuts, billing)
         .groupBy("day", "branch_id")
         .agg(
             F.sum("cut_amount").alias("cut_sum"),

@@ -71,6 +71,14 @@ def backfill_kpi_frame(spark: SparkSession, sf_dir: str, first: date, last: date
     return kpi_over_periods(daily, day_periods(spark, first, last), ["cut_date"])
 
 
+def replace_kpi_days(frame: DataFrame, out_dir: str) -> None:
+    """Put the days of ``frame`` in the place of those stored in ``out_dir``; other days stay."""
+    # A day has one row per branch: spread by day, the folders are written by all tasks.
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = frame.repartition(tasks, "cut_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("cut_date").parquet(out_dir)
+
+
 def backfill_branch_kpi(
     spark: SparkSession,
     sf_dir: str,
@@ -85,11 +93,7 @@ def backfill_branch_kpi(
     Returns the written rows of the range, read back from the table.
     """
     out = out_dir or job_dir(spark, "backfill_branch_kpi")
-    frame = backfill_kpi_frame(spark, sf_dir, first, last)
-    # A day has one row per branch: spread by day, the folders are written by all tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    writer = frame.repartition(tasks, "cut_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("cut_date").parquet(out)
+    replace_kpi_days(backfill_kpi_frame(spark, sf_dir, first, last), out)
     written = spark.read.parquet(out)
     return written.where((F.col("cut_date") >= date_lit(first)) & (F.col("cut_date") <= date_lit(last))).select(
         "cut_date", *KPI_COLUMNS

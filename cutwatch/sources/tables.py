@@ -102,6 +102,17 @@ def in_range(df: DataFrame, start: date | datetime, end: date | datetime, col: s
     return out
 
 
+def on_days(df: DataFrame, days: list[date]) -> DataFrame:
+    """Rows of ``df`` whose ``ts`` falls on one of ``days``; of a table partitioned by date, only those partitions are read."""
+    if not days:
+        return df.limit(0)
+    out = in_range(df, min(days), max(days) + timedelta(days=1)).where(F.to_date("ts").isin(days))
+    for part in DATE_PARTITIONS.values():
+        if part in df.columns:
+            out = out.where(F.col(part).isin(days))
+    return out
+
+
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
