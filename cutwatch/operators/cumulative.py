@@ -54,7 +54,7 @@ def running_total(
     )
     return (
         local.join(offsets, ["_pid", *group])
-        .withColumn(pos_col, (F.col("_lpos") + F.col("_pos_off")).cast("int"))
+        .withColumn(pos_col, (F.col("_lpos") + F.col("_pos_off")).cast("long"))
         .withColumn(cum_col, F.col("_lcum") + F.col("_cum_off"))
         .drop("_pid", "_lpos", "_lcum", "_pos_off", "_cum_off")
     )

@@ -48,7 +48,7 @@ def cut_value_by_rep(spark: SparkSession, sf_dir: str, report_date: date = DEFAU
         _value_sum().alias("cut_value"),
     )
     ranked = running_total(groups, [], [F.desc("cut_value"), F.asc("rep")], "lines", "_cum", "rank")
-    return ranked.drop("_cum")
+    return ranked.drop("_cum").withColumn("rank", F.col("rank").cast("int"))
 
 
 def cut_value_by_order_status(spark: SparkSession, sf_dir: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -75,7 +75,7 @@ def cut_value_pareto_by_product(spark: SparkSession, sf_dir: str, report_date: d
     )
     return ranked.join(totals, "branch_id").select(
         "branch_id",
-        "position",
+        F.col("position").cast("int").alias("position"),
         "product_id",
         "cut_value",
         F.col("cum_value").cast(WIDE_MONEY).alias("cum_value"),

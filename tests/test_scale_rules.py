@@ -71,7 +71,7 @@ def test_text_that_is_no_number(spark):
 
 
 def test_rankings_are_exported_by_branch_and_rank(spark, data_dir, tmp_path):
-    out = runs.ordered_report_export(spark, os.path.join(data_dir, "sf0.01"), out_dir=str(tmp_path))
+    out = runs.ordered_report_export(spark, os.path.join(data_dir, "sf0.01"), out_dir=str(tmp_path), rankings=True)
     assert {"top_yesterday", "top_month"} <= {row["dataset"] for row in out.select("dataset").distinct().collect()}
     top = spark.read.parquet(os.path.join(tmp_path, "top_month")).orderBy("position").collect()
     places = [(row["branch_id"], row["rank"]) for row in top]
