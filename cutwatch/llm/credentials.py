@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,40 +49,91 @@ SYMBOLS = 67
 #: Mean log-likelihood ratio above which a string is a secret.
 THRESHOLD = 0.7
 
-SPAN = "struct<kind: string, order: int, start: bigint, end: bigint>"
+#: Spans sort by start, then by kind in the order of the rules.
+SPAN = "struct<start: bigint, order: int, end: bigint, kind: string>"
+#: Items that are walked through together.
+CHUNK = 64
+#: Characters in the pieces that a text is masked in.
+PIECE = 1024
 
 
-def matches(text: Column, pattern: str, group: int, least: int, kind: str, order: int) -> Column:
-    """Array of spans, in code points, of the pattern's leftmost non-overlapping matches.
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value made only once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
-    Matches whose ``group`` is shorter than ``least`` characters are found, so
-    that they use up their text, and then dropped.
+
+def gathered(items: Column, start: Column, step: Callable, kind: str, last: Callable | None = None) -> Column:
+    """Walk through ``items`` and join the arrays that this yields, with entries of type ``kind``.
+
+    ``step(state, item)`` gives the next state and an array, ``last(state)`` the
+    final array. Spark copies what an aggregate holds at every step, so one walk
+    finds the state before each chunk of items, and a second one makes each
+    chunk's array by itself. This keeps the time in proportion to the length.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    inner = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
+    none = F.array().cast(f"array<{kind}>")
+
+    def chunks(items: Column) -> Column:
+        def chunk(first: Column) -> Column:
+            return F.transform(F.sequence(first, F.least(first + CHUNK, F.size(items)) - 1), lambda i: F.get(items, i))
+
+        return F.transform(F.sequence(F.lit(0), F.size(items) - 1, F.lit(CHUNK)), chunk)
+
+    def walk(chunks: Column) -> Column:
+        states = F.aggregate(
+            chunks,
+            F.array(start),
+            lambda states, chunk: F.concat(states, F.array(F.aggregate(chunk, F.element_at(states, -1), lambda state, item: step(state, item)[0]))),
+        )
+
+        def own(state: Column, chunk: Column) -> Column:
+            def move(done: Column, item: Column) -> Column:
+                now, new = step(done["state"], item)
+                return F.struct(now.alias("state"), F.concat(done["found"], new).alias("found"))
+
+            return F.aggregate(chunk, F.struct(state.alias("state"), none.alias("found")), move, lambda done: done["found"])
+
+        # The last state has no chunk after it.
+        final = last or (lambda state: none)
+        return F.flatten(F.zip_with(states, chunks, lambda state, chunk: F.when(chunk.isNull(), final(state)).otherwise(own(state, chunk))))
+
+    return bound(items, lambda items: F.when(F.size(items) > 0, bound(chunks(items), walk)).otherwise(none))
+
+
+def entry_if(condition: Column, entry: Column, kind: str) -> Column:
+    """Array of ``entry``, or an empty one."""
+    return F.when(condition, F.array(entry)).otherwise(F.array().cast(f"array<{kind}>"))
+
+
+def matches(text: Column, pattern: str, keep: Callable[[Column], Column], kind: str, order: int) -> Column:
+    """Array of spans, in code points, of the pattern's leftmost non-overlapping matches that ``keep`` accepts.
+
+    Other matches use up their text all the same.
+    """
+    hits = F.transform(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda hit: F.struct(F.length(hit).alias("size"), keep(hit).alias("kept"))
+    )
     sizes = F.zip_with(
-        F.zip_with(F.split(text, pattern, -1), found, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.length(hit).alias("hit"))),
-        inner,
-        lambda size, secret: F.struct(size["gap"].alias("gap"), size["hit"].alias("hit"), F.length(secret).alias("secret")),
+        F.split(text, pattern, -1), hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), hit["size"].alias("hit"), hit["kept"].alias("kept"))
     )
-    spans = f"array<{SPAN}>"
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(spans).alias("spans"))
 
-    def step(done: Column, size: Column) -> Column:
-        begin = done["at"] + size["gap"]
+    def step(at: Column, size: Column) -> tuple[Column, Column]:
+        begin = at + size["gap"]
         end = begin + F.coalesce(size["hit"], F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), F.lit(order).alias("order"), begin.alias("start"), end.alias("end"))
-        spans_now = F.when(size["secret"] >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
-        return F.struct(end.alias("at"), spans_now.alias("spans"))
+        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"))
+        return end, entry_if(size["kept"], span, SPAN)
 
-    return F.aggregate(sizes, start, step, lambda done: done["spans"])
+    return gathered(sizes, F.lit(0).cast("long"), step, SPAN)
 
 
 def rule_spans(text: Column) -> list[Column]:
     """For each rule the array of its spans in ``text``."""
     none = F.array().cast(f"array<{SPAN}>")
+
+    def long_enough(pattern: str, group: int, least: int) -> Callable[[Column], Column]:
+        return lambda hit: F.length(F.regexp_extract(hit, pattern, group) if group else hit) >= least
+
     return [
-        F.when(text.rlike(hint), matches(text, pattern, group, least, kind, order)).otherwise(none)
+        F.when(text.rlike(hint), matches(text, pattern, long_enough(pattern, group, least), kind, order)).otherwise(none)
         for order, (hint, (kind, pattern, group, least)) in enumerate(zip(HINTS, RULES))
     ]
 
@@ -143,35 +194,43 @@ def mean_ratio(string: Column, ratios: Sequence[float]) -> Column:
         pairs = F.sequence(F.lit(1), F.size(codes) - 1)
         return F.aggregate(pairs, F.lit(0.0), lambda sum_, i: sum_ + F.get(table, F.get(codes, i - 1) * 128 + F.get(codes, i))) / F.size(pairs)
 
-    # Bound as a lambda's variable, the codes are made once and not for every pair.
-    codes = F.transform(F.split(string, ""), F.ascii)
-    return F.element_at(F.transform(F.array(codes), total), 1)
+    return bound(F.transform(F.split(string, ""), F.ascii), total)
+
 
+def random_spans(text: Column, ratios: Sequence[float], threshold: float = THRESHOLD) -> Column:
+    """Spans of long strings that the models take for random."""
+    found = matches(text, STRING, lambda hit: mean_ratio(hit, ratios) > threshold, RANDOM, len(RULES))
+    return F.when(text.rlike(STRING), found).otherwise(F.array().cast(f"array<{SPAN}>"))
 
-def random_spans(text: Column, known: Column, ratios: Sequence[float], threshold: float = THRESHOLD) -> Column:
-    """Spans of long strings that the models take for random, apart from those that overlap ``known`` spans."""
 
-    def secret(span: Column) -> Column:
-        free = ~F.exists(known, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
-        return free & (mean_ratio(F.substring(text, span["start"] + 1, span["end"] - span["start"]), ratios) > threshold)
+def without_overlaps(spans: Column) -> Column:
+    """Sorted spans without the random ones that overlap another kind."""
+    start = F.struct(F.lit(0).cast("long").alias("reach"), F.lit(None).cast(SPAN).alias("waiting"))
 
-    long = F.filter(matches(text, STRING, 0, 20, RANDOM, len(RULES)), secret)
-    return F.when(text.rlike(STRING), long).otherwise(F.array().cast(f"array<{SPAN}>"))
+    def step(state: Column, span: Column) -> tuple[Column, Column]:
+        waiting, is_random = state["waiting"], span["kind"] == RANDOM
+        # Random spans do not overlap each other, so the next span decides about the waiting one.
+        free = waiting.isNotNull() & (is_random | (span["start"] >= waiting["end"]))
+        now = F.struct(
+            F.when(is_random, state["reach"]).otherwise(F.greatest(state["reach"], span["end"])).alias("reach"),
+            F.when(is_random & (span["start"] >= state["reach"]), span).alias("waiting"),
+        )
+        return now, F.concat(entry_if(free, waiting, SPAN), entry_if(~is_random, span, SPAN))
+
+    return gathered(spans, start, step, SPAN, lambda state: entry_if(state["waiting"].isNotNull(), state["waiting"], SPAN))
 
 
 def find_secrets(docs: DataFrame, ratios: Sequence[float], text_col: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: the spans of each text by start, then kind in the order of the rules.
 
-    Null counts as an empty text, and an empty text has no spans. A column of
-    that name is replaced.
+    A string that the models take for random counts unless it overlaps a match
+    of a rule. Null counts as an empty text, and an empty text has no spans. A
+    column of that name is replaced. The time grows in proportion to the text,
+    however many secrets it holds.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    ruled = docs.withColumn("secrets", F.concat(*rule_spans(text)))
-    both = ruled.withColumn("secrets", F.concat("secrets", random_spans(text, F.col("secrets"), ratios)))
-    ordered = F.array_sort(
-        "secrets", lambda a, b: F.when(a["start"] != b["start"], F.signum(a["start"] - b["start"])).otherwise(a["order"] - b["order"]).cast("int")
-    )
-    return both.withColumn("secrets", ordered)
+    spans = F.concat(*rule_spans(text), random_spans(text, ratios))
+    return docs.withColumn("secrets", without_overlaps(F.array_sort(spans)))
 
 
 def count_of(kind: str, spans: str = "secrets") -> Column:
@@ -185,13 +244,28 @@ def listed(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """``text`` with every span, in the order given, replaced by ``mask``; overlapping spans count as one."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("done"))
+    """``text`` with every span, in the order of their starts, replaced by ``mask``; overlapping spans count as one."""
+
+    def entry(start: Column, end: Column, is_cut: bool) -> Column:
+        return F.struct(start.cast("long").alias("start"), F.lit(is_cut).alias("is_cut"), end.cast("long").alias("end"))
+
+    def join(pieces: Column) -> Column:
+        # The text passes by in pieces, so that no step has to count characters from its beginning.
+        whole = F.transform(pieces, lambda piece, i: entry(i * PIECE, i * PIECE, False))
+        items = F.array_sort(F.concat(whole, F.transform(spans, lambda span: entry(span["start"], span["end"], True))))
+        start = F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("begin"))
+
+        def until(state: Column, end: Column) -> Column:
+            piece = F.get(pieces, (state["begin"] / PIECE).cast("int"))
+            return F.substring(piece, (state["at"] - state["begin"] + 1).cast("int"), (end - state["at"]).cast("int"))
+
+        def step(state: Column, item: Column) -> tuple[Column, Column]:
+            begin = F.when(item["is_cut"], state["begin"]).otherwise(item["start"])
+            now = F.struct(F.greatest(state["at"], item["end"]).alias("at"), begin.alias("begin"))
+            ahead = item["start"] >= state["at"]
+            return now, F.concat(entry_if(ahead, until(state, item["start"]), "string"), entry_if(ahead & item["is_cut"], F.lit(mask), "string"))
 
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, span["start"] - so_far["at"])
-        done = F.when(span["start"] >= so_far["at"], F.concat(so_far["done"], gap, F.lit(mask))).otherwise(so_far["done"])
-        return F.struct(F.greatest(so_far["at"], span["end"]).alias("at"), done.alias("done"))
+        return F.array_join(gathered(items, start, step, "string", lambda state: F.array(until(state, state["begin"] + PIECE))), "")
 
-    rest = lambda so_far: F.concat(so_far["done"], F.substring(text, so_far["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, bound(pieces, join)).otherwise(text)
