@@ -13,7 +13,10 @@ that a linked set would show them less than once in 10**9. What remains is near
 copies for the most part. Their shingles are ordered from rare to frequent; two
 linked sets share one among the first quarter, so the lists of these join sets
 into families. Families are compared in blocks, and each block returns only as
-many links as connect its sets. Equal sets count as one throughout.
+many links as connect its sets. In a family of several blocks all sets first
+meet a few central ones. Those that this connects need no comparison with each
+other, so that only the others go on to meet the whole family. Equal sets count
+as one throughout.
 """
 
 from __future__ import annotations
@@ -41,6 +44,10 @@ SAMPLED = 64
 #: Most sets and shingles in one block of a family.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 20
 LISTS_AT_ONCE = 4096
+#: Expected number of central sets in a family of several blocks.
+CENTRAL = 16
+#: Most rows of ids that are broadcast.
+BROADCAST_ROWS = 100_000
 
 
 def least_overlap(a: int, b: int) -> int:
@@ -207,8 +214,9 @@ def families(store: Store, sets: DataFrame) -> DataFrame:
 
 
 def block_links(sets: pa.Table) -> pa.Table:
-    """Links (a, b) that connect the sets (id, n, shingles) of a block as all links among them do."""
+    """Links (a, b) that connect the sets (id, n, shingles, open) of a block as all links of its open sets do."""
     ids, sizes = sets["id"].to_numpy(), sets["n"].to_numpy()
+    open_ = np.flatnonzero(sets["open"].to_numpy())
     lists = sets["shingles"].combine_chunks()
     row = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
     values, column, lists_ = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
@@ -217,13 +225,15 @@ def block_links(sets: pa.Table) -> pa.Table:
     row, column = row[in_lists], number[column[in_lists]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    overlap = np.zeros((len(ids), len(ids)))
+    overlap = np.zeros((len(open_), len(ids)))
     for start in range(0, number[-1] + 1 if len(number) else 0, LISTS_AT_ONCE):
         low, high = np.searchsorted(column, [start, start + LISTS_AT_ONCE])
         held = np.zeros((len(ids), LISTS_AT_ONCE), np.float32)
         held[row[low:high], column[low:high] - start] = 1
-        overlap += held @ held.T
-    linked = (100 + PERCENT) * overlap >= PERCENT * (sizes[:, None] + sizes[None, :])
+        overlap += held[open_] @ held.T
+    linked = np.zeros((len(ids), len(ids)), bool)
+    linked[open_] = (100 + PERCENT) * overlap >= PERCENT * (sizes[open_, None] + sizes[None, :])
+    linked |= linked.T
     left, links = np.ones(len(ids), bool), []
     for root in range(len(ids)):
         reached = [root] if left[root] else []
@@ -242,11 +252,48 @@ def large_links(store: Store, sets: DataFrame) -> DataFrame:
     members = families(store, sets).toDF("id", "family")
     sizes = sets.select("id", "n").join(members, "id").groupBy("family").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("shingles"))
     blocks = F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
+    members = store.keep(members.join(sizes.select("family", "sets", blocks.alias("blocks")), "family"), "members")
+
+    draw = F.pmod(F.xxhash64(F.lit("central"), "id"), F.lit(1 << 30)) / float(1 << 30)
+    central = (F.col("blocks") > 1) & (draw < CENTRAL / F.col("sets"))
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = sets.join(members.join(sizes.select("family", blocks.alias("blocks")), "family"), "id").withColumn("own", own)
-    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    paired = paired.select("id", "n", "shingles", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return paired.groupBy("family", "i", "j").applyInArrow(block_links, "a long, b long")
+    block = F.explode(F.when(central, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
+    placed = sets.join(members, "id").select("id", "n", "shingles", "family", ((F.col("blocks") == 1) | central).alias("open"), block.alias("block"))
+    links = store.keep(placed.groupBy("family", "block").applyInArrow(block_links, "a long, b long"), "first_links")
+
+    left = unconnected(store, members.where("blocks > 1"), links)
+    n = left.count()
+    if not n:
+        return links
+    paired = sets.join(F.broadcast(left) if n <= BROADCAST_ROWS else left, "id").withColumn("other", F.explode("others"))
+    paired = paired.select("id", "n", "shingles", "open", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return links.union(paired.groupBy("family", "i", "j").applyInArrow(block_links, "a long, b long"))
+
+
+def unconnected(store: Store, members: DataFrame, links: DataFrame) -> DataFrame:
+    """What is left to compare in families (id, family, sets, blocks) whose ``links`` to central sets are known.
+
+    The largest connected part of a family is compared no further within
+    itself; all other sets are open and meet every set of the family. Rows
+    (id, family, open, own, others): the set's block and those it has to meet.
+    """
+    if members.isEmpty():
+        return members.selectExpr("id", "family", "true as open", "0 as own", "array(0) as others")
+    near = links.join(members.select(F.col("id").alias("a")), "a", "left_semi").select("a", "b")
+    parts = members.join(components(store, near, "central").toDF("id", "part"), "id", "left").withColumn("part", F.coalesce("part", "id"))
+    parts = store.keep(parts, "parts")
+    largest = parts.groupBy("family", "part").agg(F.count(F.lit(1)).alias("held")).groupBy("family")
+    largest = largest.agg(F.max(F.struct("held", "part")).alias("largest")).select("family", "largest.held", F.col("largest.part").alias("main"))
+    rows = parts.join(largest, "family").where("held < sets")
+    # Blocks of open sets come first.
+    share = F.col("blocks") / F.col("sets")
+    rows = rows.withColumn("open", F.col("part") != F.col("main"))
+    rows = rows.withColumn("first", F.ceil((F.col("sets") - F.col("held")) * share).cast("int"))
+    rows = rows.withColumn("rest", F.ceil(F.col("held") * share).cast("int"))
+    draw = F.xxhash64("id")
+    own = F.when(F.col("open"), F.pmod(draw, F.col("first"))).otherwise(F.col("first") + F.pmod(draw, F.col("rest"))).cast("int")
+    met = F.when(F.col("open"), F.col("first") + F.col("rest")).otherwise(F.col("first"))
+    return store.keep(rows.select("id", "family", "open", own.alias("own"), F.sequence(F.lit(0), met - 1).alias("others")), "left")
 
 
 def near_duplicates(store: Store, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

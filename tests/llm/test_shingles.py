@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
+from cutwatch.llm import shingles
+from cutwatch.llm.components import components
 from cutwatch.llm.shingles import shared_entries
+from cutwatch.llm.stored import Store
+from tests.llm.test_tables import groups
 
 
 def test_sets_of_a_frequent_shingle_are_counted_without_meeting_in_one_task(spark):
@@ -11,3 +19,24 @@ def test_sets_of_a_frequent_shingle_are_counted_without_meeting_in_one_task(spar
     expected = {(k, 7, 9) for k in range(9)} | {(k, 100 + k // 2, 2) for k in range(8)}
     assert {(row["id"], row["shingle"], row["lists"]) for row in found.collect()} == expected
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("central", "block"), [(3, 9), (0, 20)])
+def test_large_families_are_connected_as_by_all_links(spark, monkeypatch, central, block):
+    monkeypatch.setattr(shingles, "CENTRAL", central)
+    monkeypatch.setattr(shingles, "BLOCK_SETS", block)
+    draw, sets = random.Random(central), {}
+    for family in range(3):
+        base = list(range(1000 * family, 1000 * family + 40))
+        for k in range(60):
+            # Sets drift away from the first one, with a leap now and then, so that links form chains and several components.
+            for _ in range(1 if k % 15 else 14):
+                base[draw.randrange(40)] = 10_000 + 100 * family + draw.randrange(100)
+            sets[100 * family + k] = set(base)
+    linked = [(a, b) for a in sets for b in range(a) if b in sets and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    rows = [(k, len(own), sorted(own)) for k, own in sets.items()]
+    store = Store(spark, "test")
+    links = shingles.large_links(store, spark.createDataFrame(rows, "id long, n long, shingles array<long>"))
+    found = {row["node"]: row["component"] for row in components(store, links, "all").collect()}
+    expected = groups(linked, sets)
+    assert {k: found.get(k, k) for k in sets} == expected and len(set(expected.values())) > 3
