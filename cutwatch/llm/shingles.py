@@ -8,8 +8,8 @@ more than scanning inverted lists, which the large sets do.
 
 Before that, large sets without a partner go. A set that links has at most a
 quarter of its shingles to itself, which shows in a hashed sample of about
-``SAMPLED`` of them: it is put aside when the sample holds so many private ones
-that a linked set would show them less than once in 10**9. What remains is near
+``SAMPLED`` of them: it is put aside when so large a part of its sample is private
+that a linked set would show it less than once in 10**18. What remains is near
 copies for the most part. Their shingles are ordered from rare to frequent; two
 linked sets share one among the first quarter, so the lists of these join sets
 into families. Families are compared in blocks, and each block returns only as
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import cache
 from itertools import combinations
-from math import ceil, comb, log
+from math import comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -102,29 +102,36 @@ def _lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def described(texts: pa.Array, sample: bool) -> pa.Array:
-    """Each text's set: its size, a hash, and either all shingles of a small set or a sample of a large one's."""
+    """Each text's set: its size, a hash, the size of its sample, and shingles.
+
+    The shingles are all those of a small set, or with ``sample`` those of a large
+    one that its own sample or that of a smaller linked set could hold.
+    """
     found, offsets = shingle_sets(texts)
     sizes = np.diff(offsets)
     with np.errstate(over="ignore"):
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(found), dtype=np.uint64)])
         whole = mix(total[offsets[1:]] - total[offsets[:-1]] + sizes.astype(np.uint64))
+    place = (found >> np.uint64(11)) / 2.0**53
+    sampled = sum_by_document(place < np.repeat(SAMPLED / np.maximum(sizes, 1), sizes), offsets)
     if sample:
         # A linked set may be smaller by PERCENT, and so have a higher bound.
-        bound = np.minimum(1.0, SAMPLED / np.maximum(sizes * PERCENT / 100, 1))
-        taken = np.repeat(sizes > small_sizes(), sizes) & (found / 2.0**64 < np.repeat(bound, sizes))
+        bound = SAMPLED / np.maximum(sizes * PERCENT / 100, 1)
+        taken = np.repeat(sizes > small_sizes(), sizes) & (place < np.repeat(bound, sizes))
     else:
         taken = np.repeat(sizes <= partners(small_sizes())[-1], sizes)
     kept = pa.ListArray.from_arrays(
         pa.array(np.concatenate([[0], np.cumsum(sum_by_document(taken, offsets))]), pa.int32()), pa.array(found[taken].astype(np.int64))
     )
-    return pa.StructArray.from_arrays([pa.array(sizes), pa.array(whole.astype(np.int64)), kept], ["n", "set", "shingles"])
+    columns = [pa.array(sizes), pa.array(whole.astype(np.int64)), pa.array(sampled.astype(np.int64)), kept]
+    return pa.StructArray.from_arrays(columns, ["n", "set", "sampled", "shingles"])
 
 
 def set_column(text: Column, sample: bool) -> Column:
-    """Struct of ``n``, ``set`` and ``shingles`` for each text, see :func:`described`."""
-    kind = pa.struct([("n", pa.int64()), ("set", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    """Struct of ``n``, ``set``, ``sampled`` and ``shingles`` for each text, see :func:`described`."""
+    kind = pa.struct([("n", pa.int64()), ("set", pa.int64()), ("sampled", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
-    @F.arrow_udf("struct<n: bigint, set: bigint, shingles: array<bigint>>")
+    @F.arrow_udf("struct<n: bigint, set: bigint, sampled: bigint, shingles: array<bigint>>")
     def sets(texts: pa.Array) -> pa.Array:
         return by_piece(lambda piece: described(piece, sample), texts, kind)
 
@@ -146,12 +153,18 @@ def shingle_column(text: Column) -> Column:
     return shingles(text)
 
 
-def most_private(expected: float) -> int:
-    """A number of private shingles that a Poisson mean of ``expected`` reaches less than once in 10**9 (Chernoff bound)."""
-    k = ceil(expected) + 1
-    while k * log(k / expected) - k + expected < log(1e9):
-        k += 1
-    return k
+def lacks_partner(private: Column, sampled: Column, n: Column) -> Column:
+    """Whether a set of ``n`` shingles with so many private ones in its sample cannot link.
+
+    Of a linked set, at most a quarter is private. A sample that is the whole set
+    settles it. Otherwise the Chernoff bound for draws without replacement says
+    how seldom a linked set shows that many; 10**-18 is the limit.
+    """
+    most = (100 - PERCENT) / 100
+    share, others = private / F.greatest(sampled, F.lit(1)), sampled - private
+    rest = F.when(others > 0, others * F.log((1 - share) / (1 - most))).otherwise(0.0)
+    seldom = (share > most) & (private * F.log(share / most) + rest >= log(1e18))
+    return F.coalesce(F.when(n <= SAMPLED, 100 * private > (100 - PERCENT) * n).otherwise(seldom), F.lit(False))
 
 
 def small_links(sets: DataFrame) -> DataFrame:
@@ -180,16 +193,13 @@ def small_links(sets: DataFrame) -> DataFrame:
     return entries.join(shared, "key").where("one_size or low < high").select("a", F.col("id").alias("b")).where("a < b").distinct()
 
 
-def without_partner(sampled: DataFrame) -> DataFrame:
-    """Hashes (set) of large sets that have too many shingles to themselves to link to another."""
-    entries = sampled.select("set", "n", F.explode("shingles").alias("shingle"))
-    met = entries.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"), F.max("n").alias("n"))
+def private_shingles(sets: DataFrame) -> DataFrame:
+    """Rows (set, private): how many shingles of a large set's sample no other set has."""
+    shingle = F.explode("shingles").alias("shingle")
     place = F.shiftrightunsigned("shingle", 11) / F.lit(float(1 << 53))
-    private = met.where((F.col("set") == F.col("other")) & (place < F.lit(float(SAMPLED)) / F.col("n")))
-    counts = private.groupBy("set").agg(F.count(F.lit(1)).alias("private"), F.max("n").alias("n"))
-    spare = F.floor(F.col("n") * (100 - PERCENT) / 100)
-    too_many = F.when(F.col("n") <= SAMPLED, spare + 1).otherwise(most_private(SAMPLED * (100 - PERCENT) / 100))
-    return counts.where(F.col("private") >= too_many).select("set")
+    entries = sets.select("set", "n", shingle).select("set", "shingle", (place < F.lit(float(SAMPLED)) / F.col("n")).alias("own"))
+    met = entries.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"), F.max("own").alias("own"))
+    return met.where("set = other and own").groupBy("set").agg(F.count(F.lit(1)).alias("private"))
 
 
 def shared_entries(sets: DataFrame) -> DataFrame:
@@ -306,11 +316,12 @@ def near_duplicates(store: Store, docs: DataFrame, id_col: str = "doc_id", text_
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     all_sets = store.keep(texts.select("id", set_column(F.col("text"), False).alias("own")).select("id", "own.*"), "sets")
     filled = all_sets.where("n > 0")
-    first = store.keep(filled.groupBy("set", "n").agg(F.min("id").alias("id")), "first_of_set")
+    first = store.keep(filled.groupBy("set", "n", "sampled").agg(F.min("id").alias("id")), "first_of_set")
 
     small = filled.where(F.col("n") <= partners(small_sizes())[-1]).join(first.select("id"), "id", "left_semi")
-    sampled = texts.select(set_column(F.col("text"), True).alias("own")).select("own.*").where(F.col("n") > small_sizes())
-    rest = first.where(F.col("n") > small_sizes()).join(without_partner(sampled), "set", "left_anti")
+    drawn = texts.select(set_column(F.col("text"), True).alias("own")).select("own.*").where(F.col("n") > small_sizes())
+    rest = first.where(F.col("n") > small_sizes()).join(private_shingles(drawn), "set", "left")
+    rest = rest.where(~lacks_partner(F.col("private"), F.col("sampled"), F.col("n")))
     large = texts.join(rest.select("id", "n"), "id").select("id", "n", shingle_column(F.col("text")).alias("shingles"))
     links = small_links(small).union(large_links(store, store.keep(large, "large")))
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
+from math import comb
 
 import pytest
+from pyspark.sql import functions as F
 
 from cutwatch.llm import shingles
 from cutwatch.llm.components import components
@@ -40,3 +43,19 @@ def test_large_families_are_connected_as_by_all_links(spark, monkeypatch, centra
     found = {row["node"]: row["component"] for row in components(store, links, "all").collect()}
     expected = groups(linked, sets)
     assert {k: found.get(k, k) for k in sets} == expected and len(set(expected.values())) > 3
+
+
+def test_sets_are_put_aside_only_where_a_link_is_all_but_impossible(spark):
+    rows = [(private, sampled, 1000) for sampled in (0, 10, 40, 64, 90) for private in range(sampled + 1)]
+    rows += [(private, n, n) for n in (12, 63, 64) for private in range(n + 1)] + [(None, 64, 1000), (None, 20, 20)]
+    table = spark.createDataFrame(rows, "private long, sampled long, n long")
+    found = table.select("*", shingles.lacks_partner(F.col("private"), F.col("sampled"), F.col("n")).alias("aside")).collect()
+    for private, sampled, n, aside in found:
+        if private is None:
+            assert not aside
+        elif n <= shingles.SAMPLED:
+            assert aside == (private > n / 4)
+        else:
+            tail = sum(Fraction(comb(sampled, k) * 3 ** (sampled - k), 4**sampled) for k in range(private, sampled + 1))
+            assert not aside or tail <= Fraction(1, 10**18)
+    assert {row["private"] for row in found if row["aside"] and row["sampled"] == 64 and row["n"] == 1000} == set(range(51, 65))
