@@ -1,9 +1,11 @@
 """Near duplicates among embeddings: all pairs of one label from a cosine on.
 
 On the unit sphere a cosine is a distance, so trees of nested balls can prune.
-The top levels are spread over tasks: the vectors of a label gather around
-pivots, in blocks, and two blocks meet only if their balls come near enough.
-A task builds a cover tree for each of its two blocks, with radii halving from
+The top level is spread over tasks: each vector of a label lives in the cell of
+its nearest pivot. It also visits another cell if a vector that is nearer to
+that cell's pivot could still link to it, which the plane halfway between both
+pivots tells for each vector by itself. Residents of a cell are compared with
+each other and with its guests, in blocks. A task builds a cover tree for each of its two blocks, with radii halving from
 level to level, and descends both at once. A pair of nodes that is too far
 apart holds no link, one that is close enough holds nothing else and is counted
 whole, and only the rest is compared vector by vector. So a dense group costs
@@ -24,6 +26,10 @@ from cutwatch.llm.components import components
 from cutwatch.llm.stored import Store
 
 BLOCK_VECTORS = 2048
+#: Guests of a cell that meet a block of its residents at once.
+BLOCK_GUESTS = 4096
+#: Vectors whose distances to all pivots are held at once.
+PLACED_AT_ONCE = 1024
 #: Most pivots of all labels together; they are broadcast.
 MOST_PIVOTS = 4096
 LEAF_VECTORS = 64
@@ -156,48 +162,50 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def blocks_of(store: Store, vectors: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Vectors (id, space, vector, weight) with the number of their pivot and their distance to it; and all pivots."""
+def cells_of(cosines: np.ndarray, apart: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest pivot, and whether it visits each pivot's cell.
+
+    ``cosines`` are those of the vectors with the pivots, ``apart`` the distances
+    between pivots. Where x lives with p and y with q, x is nearer to p than to q
+    by a difference of cosines that is at most the distance from x to y times that
+    from p to q. Of two cells, only one sends guests to the other, so that
+    no pair meets twice.
+    """
+    home = cosines.argmax(axis=1)
+    lead = cosines[np.arange(len(home)), home][:, None] - cosines
+    other = np.arange(cosines.shape[1])[None, :]
+    sends = (home[:, None] < other) == ((home[:, None] + other) % 2 == 0)
+    return home, (lead <= reach * apart[home] + SLACK) & sends & (home[:, None] != other)
+
+
+def placed(vectors: DataFrame, cosine: float) -> DataFrame:
+    """Vectors (id, space, vector, weight) once for each cell they are in, with its number and whether they are guests."""
     sizes = vectors.groupBy("space").agg(F.count(F.lit(1)).alias("size"))
     total = max(vectors.count(), 1)
     share = F.least(F.lit(1 / BLOCK_VECTORS), F.lit(MOST_PIVOTS / total / 2))
     draw = F.pmod(F.xxhash64(F.lit("pivot"), "id"), F.lit(1 << 30)) / float(1 << 30)
     large = vectors.join(sizes.where(F.col("size") > BLOCK_VECTORS), "space")
     pivots = large.where(draw < share).select("space", "vector").limit(MOST_PIVOTS).toPandas()
-    spaces = pivots["space"].to_numpy()
-    points = [np.asarray(vector, np.float64) / np.linalg.norm(np.asarray(vector, np.float64)) for vector in pivots["vector"]]
-    shared = store.spark.sparkContext.broadcast((spaces, points))
-
-    @F.arrow_udf("struct<pivot: int, away: double>")
-    def nearest(space: pa.Array, rows: pa.Array) -> pa.Array:
-        spaces, points = shared.value
-        own, pivot, away = np.array(space.to_pylist(), object), np.full(len(rows), -1), np.full(len(rows), 2.0)
-        for each in set(own.tolist()) & set(spaces.tolist()):
-            at, candidates = np.flatnonzero(own == each), np.flatnonzero(spaces == each)
-            cosines = unit_vectors(rows.take(pa.array(at))) @ np.array([points[k] for k in candidates]).T
-            best = cosines.argmax(axis=1)
-            pivot[at] = candidates[best]
-            away[at] = np.sqrt(np.maximum(2 - 2 * cosines[np.arange(len(at)), best], 0)) + SLACK
-        return pa.StructArray.from_arrays([pa.array(pivot, pa.int32()), pa.array(away)], ["pivot", "away"])
-
-    placed = vectors.withColumn("place", nearest("space", "vector")).select("*", "place.*").drop("place")
-    return store.keep(placed, "placed"), np.array(points)
-
-
-def cells_that_meet(cells: pa.Table, points: np.ndarray, reach: float) -> pa.Table:
-    """Pairs of cells of one space whose balls come within ``reach``, in both orders, and each cell with itself."""
-    pivot, radius = cells["pivot"].to_numpy(), cells["radius"].to_numpy()
-    if pivot[0] < 0:  # a single cell without a pivot
-        near = np.ones((1, 1), bool)
-    else:
-        centers = points[pivot]
-        apart = np.sqrt(np.maximum(2 - 2 * centers @ centers.T, 0))
-        near = apart <= radius[:, None] + radius[None, :] + reach + SLACK
-        np.fill_diagonal(near, True)
-    one, other = np.nonzero(near)
-    parts = cells["parts"].to_numpy()
-    space = cells["space"].combine_chunks().take(pa.array(one))
-    return pa.table({"space": space, "pivot": pivot[one], "other": pivot[other], "parts": parts[one], "other_parts": parts[other]})
+    points = {space: np.stack(own.to_list()) for space, own in pivots.groupby("space")["vector"]}
+    points = {space: own / np.linalg.norm(own, axis=1, keepdims=True) for space, own in points.items()}
+    shared = vectors.sparkSession.sparkContext.broadcast(points)
+    reach = sqrt(2 - 2 * cosine)
+
+    @F.arrow_udf("array<int>")
+    def cells(space: pa.Array, rows: pa.Array) -> pa.Array:
+        names, found = np.array(space.to_pylist(), object), [[0]] * len(rows)
+        for each in set(names.tolist()) & shared.value.keys():
+            own, members = shared.value[each], np.flatnonzero(names == each)
+            apart = np.sqrt(np.maximum(2 - 2 * own @ own.T, 0))
+            for start in range(0, len(members), PLACED_AT_ONCE):
+                at = members[start : start + PLACED_AT_ONCE]
+                home, visits = cells_of(unit_vectors(rows.take(pa.array(at))) @ own.T, apart, reach)
+                for k, first, others in zip(at.tolist(), home.tolist(), visits):
+                    found[k] = [first, *np.flatnonzero(others).tolist()]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    rows = vectors.select("*", F.posexplode(cells("space", "vector")).alias("guest", "cell"))
+    return rows.withColumn("guest", F.col("guest") > 0)
 
 
 def near_duplicates(
@@ -223,34 +231,33 @@ def near_duplicates(
     first = rows.where("space is not null").groupBy("space", *key)
     first = store.keep(first.agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("weight"), F.first("vector").alias("vector")), "distinct")
 
-    placed, points = blocks_of(store, first.drop("key", "key2"))
-    cells = placed.groupBy("space", "pivot").agg(F.count(F.lit(1)).alias("size"), F.max("away").alias("radius"))
-    cells = store.keep(cells.withColumn("parts", F.ceil(F.col("size") / BLOCK_VECTORS).cast("int")), "cells")
-
-    def meet(cells: pa.Table) -> pa.Table:
-        return cells_that_meet(cells, points, sqrt(2 - 2 * cosine))
+    members = store.keep(placed(first.drop("key", "key2"), cosine), "placed")
+    guests = F.count_if("guest")
+    cells = members.groupBy("space", "cell").agg(
+        F.greatest(F.ceil((F.count(F.lit(1)) - guests) / BLOCK_VECTORS), F.lit(1)).cast("int").alias("blocks"),
+        F.ceil(guests / BLOCK_GUESTS).cast("int").alias("guest_blocks"),
+    )
 
     def link(blocks: pa.Table) -> pa.Table:
         return block_links(blocks, cosine)
 
-    pairs = cells.groupBy("space").applyInArrow(meet, "space string, pivot int, other int, parts int, other_parts int")
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    # A block is a part of a cell; each goes to all parts of the cells it meets.
-    sent = placed.join(pairs, ["space", "pivot"]).withColumn("part", part)
-    sent = sent.withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("other_parts") - 1)))
-    same = F.col("pivot") == F.col("other")
-    mine, theirs = F.struct("pivot", "part"), F.struct(F.col("other").alias("pivot"), F.col("other_part").alias("part"))
+    # Blocks of guests are numbered after those of residents, and meet only these.
+    draw, every = F.xxhash64("id"), F.col("blocks") + F.col("guest_blocks")
+    own = F.when(F.col("guest"), F.col("blocks") + F.pmod(draw, F.greatest("guest_blocks", F.lit(1)))).otherwise(F.pmod(draw, F.col("blocks")))
+    met = F.sequence(F.lit(0), F.when(F.col("guest"), F.col("blocks")).otherwise(every) - 1)
+    sent = members.join(cells, ["space", "cell"]).withColumn("own", own.cast("int")).withColumn("other", F.explode(met))
     sent = sent.select(
         "id",
         "vector",
         "weight",
-        (mine > theirs).alias("second"),
-        (same & (F.col("part") == F.col("other_part"))).alias("alone"),
-        F.least(mine, theirs).alias("one"),
-        F.greatest(mine, theirs).alias("two"),
+        (F.col("own") > F.col("other")).alias("second"),
+        (F.col("own") == F.col("other")).alias("alone"),
         "space",
+        "cell",
+        F.least("own", "other").alias("one"),
+        F.greatest("own", "other").alias("two"),
     )
-    found = sent.groupBy("space", "one", "two").applyInArrow(link, "id long, links long, head long")
+    found = sent.groupBy("space", "cell", "one", "two").applyInArrow(link, "id long, links long, head long")
     found = store.keep(found.where("links > 0"), "links")
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     named = first.select("key", "key2", "weight", F.col("id").alias("first"))
