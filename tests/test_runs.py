@@ -90,6 +90,22 @@ def test_exported_datasets_equal_single_date_queries(spark, data_dir, tmp_path):
             assert sorted(got.collect()) == sorted(want.collect()), (name, d)
 
 
+def test_lines_are_repeated_for_their_dates_only_when_written(spark, data_dir, tmp_path):
+    sf = os.path.join(data_dir, "sf0.01")
+    first, last = date(2026, 2, 20), date(2026, 3, 10)
+    dates = runs.calendar(spark, first, last, "report_date")
+    datasets = runs.report_datasets(runs.Tables(spark, sf), dates, first, last)
+    for name in ("detail_month", "summary_month"):
+        plan = datasets[name]._jdf.queryExecution().executedPlan().toString()
+        assert 0 < plan.index("Generate explode") < plan.index("Exchange rangepartitioning"), name
+    runs.write_datasets(datasets, str(tmp_path), dates)
+    folder = os.path.join(tmp_path, "detail_month", "report_date=2026-03-10")
+    found = [spark.read.parquet(os.path.join(folder, name)) for name in os.listdir(folder) if name.endswith(".parquet")]
+    times = [[row["ts"] for row in rows.select("ts").coalesce(1).collect()] for rows in found]
+    # A shuffle of the repeated lines would have lost their order.
+    assert sum(map(len, times)) > 100 and all(each == sorted(each) for each in times)
+
+
 def test_ingest_billing_rerun_and_identity(spark, sf, tmp_path):
     out = str(tmp_path / "bill")
     n1 = ingest.ingest_billing(spark, sf, out).count()
