@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
+from functools import reduce
 from math import log
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +19,9 @@ from cutwatch.operators.periods import next_month_start
 from cutwatch.operators.products import free_stock
 from cutwatch.plans.history import SPAN_FIRST, SPAN_LAST, backfill_kpi_frame
 from cutwatch.plans.reports import DEFAULT_REPORT_DATE, product_summary_month
+from cutwatch.session import job_dir
 from cutwatch.sources.schemas import SUM_QTY
-from cutwatch.sources.tables import Tables, in_range, ts_lit
+from cutwatch.sources.tables import Tables, in_range, stored, ts_lit
 
 MOST_EDITS = 2
 
@@ -79,20 +81,43 @@ def stock_transfer_plan(spark: SparkSession, sf_dir: str, report_date: date = DE
     return transfer_plan(needs, free.join(needs.select("product_id").distinct(), "product_id", "left_semi").distinct())
 
 
+def frequent_sets(folder: str, entries: DataFrame, least: int) -> DataFrame:
+    """Sets of items that at least ``least`` baskets hold: rows (items ascending, baskets).
+
+    ``entries`` are distinct rows (basket, item); what is kept between the steps goes to ``folder``. The sets grow by one item at a
+    time. Two frequent sets of a basket that differ only in their last item make
+    one of the next size, so a set is tried only if both are frequent. Baskets
+    and sets meet in joins and sums, which Spark spreads and spills; no task and
+    no driver holds all sets or all baskets.
+    """
+    none = F.array().cast("array<long>")
+    held, found, size = entries.select("basket", none.alias("start"), F.col("item").alias("last")), [], 1
+    while True:
+        counts = held.groupBy("start", "last").agg(F.count(F.lit(1)).alias("baskets")).where(F.col("baskets") >= least)
+        counts = stored(counts, os.path.join(folder, f"sets_{size}"))
+        found.append(counts.select(F.concat("start", F.array("last")).alias("items"), "baskets"))
+        if counts.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        held = held.join(counts.select("start", "last"), ["start", "last"], "left_semi").select("basket", "start", "last")
+        held = stored(held, os.path.join(folder, f"held_{size}"))
+        other = held.withColumnRenamed("last", "next")
+        pairs = held.join(other, ["basket", "start"]).where("last < next")
+        held, size = pairs.select("basket", F.concat("start", F.array("last")).alias("start"), F.col("next").alias("last")), size + 1
+
+
 def products_cut_together(spark: SparkSession, sf_dir: str, least_orders: int = 20) -> DataFrame:
     """Sets of two or more products that at least ``least_orders`` orders have cut lines of.
 
     Columns: product_ids (ascending), orders, and lift, how many times as many
     orders that is as if the products were cut independently.
     """
+    folder = job_dir(spark, "products_cut_together")
     cuts = Tables(spark, sf_dir).cuts.where(F.col("order_id").isNotNull() & (F.col("qty") > 0))
-    baskets = cuts.groupBy("order_id").agg(F.collect_set("product_id").alias("items"))
-    total = baskets.count()
-    # Half an order less, so that rounding the share never asks for one more.
-    share = min(max(least_orders - 0.5, 0) / max(total, 1), 1.0)
-    found = FPGrowth(itemsCol="items", minSupport=share, minConfidence=1.0).fit(baskets).freqItemsets.where(F.col("freq") >= least_orders)
-    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("freq").alias("own"))
-    sets = found.where(F.size("items") > 1).select(F.array_sort("items").alias("product_ids"), F.col("freq").alias("orders"))
+    entries = stored(cuts.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item")).distinct(), os.path.join(folder, "entries"))
+    total = entries.select("basket").distinct().count()
+    found = frequent_sets(folder, entries, least_orders)
+    single = found.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), F.col("baskets").alias("own"))
+    sets = found.where(F.size("items") > 1).select(F.col("items").alias("product_ids"), F.col("baskets").alias("orders"))
     members = sets.select("product_ids", "orders", F.explode("product_ids").alias("item")).join(single, "item")
     owns = members.groupBy("product_ids", "orders").agg(F.array_sort(F.collect_list("own")).alias("owns"))
     expected = F.aggregate("owns", F.lit(float(total)), lambda product, own: product * own / total)

@@ -127,6 +127,12 @@ def test_item_sets_equal_counting_all_subsets(spark, made_up):
     assert all(found[k] == pytest.approx(expected[k]) for k in found)
 
 
+def test_item_sets_are_joined_and_summed_by_spark(spark, made_up):
+    """So that they can spill; trees of item sets built outside of it have to fit in memory."""
+    plan = causes.products_cut_together(spark, made_up)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in plan and "ExternalRDD" not in plan and "LogicalRDD" not in plan
+
+
 def edits(a: str, b: str) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
