@@ -193,11 +193,20 @@ def small_links(sets: DataFrame) -> DataFrame:
     return entries.join(shared, "key").where("one_size or low < high").select("a", F.col("id").alias("b")).where("a < b").distinct()
 
 
+def short(shingle: Column) -> Column:
+    """The upper 40 bits of a hash, which take less room in a shuffle.
+
+    Where two shingles become one, it only looks shared by more sets. That may keep a
+    set or join families for the exact comparison, but never loses a link.
+    """
+    return shingle.bitwiseAND(F.lit(-(1 << 24)))
+
+
 def private_shingles(sets: DataFrame) -> DataFrame:
     """Rows (set, private): how many shingles of a large set's sample no other set has."""
     shingle = F.explode("shingles").alias("shingle")
     place = F.shiftrightunsigned("shingle", 11) / F.lit(float(1 << 53))
-    entries = sets.select("set", "n", shingle).select("set", "shingle", (place < F.lit(float(SAMPLED)) / F.col("n")).alias("own"))
+    entries = sets.select("set", "n", shingle).select("set", short(F.col("shingle")).alias("shingle"), (place < F.lit(float(SAMPLED)) / F.col("n")).alias("own"))
     met = entries.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"), F.max("own").alias("own"))
     return met.where("set = other and own").groupBy("set").agg(F.count(F.lit(1)).alias("private"))
 
@@ -213,7 +222,7 @@ def shared_entries(sets: DataFrame) -> DataFrame:
 def families(store: Store, sets: DataFrame) -> DataFrame:
     """Rows (node, component): sets that share one of the rare shingles that linked sets must share."""
     rare_first = F.array_sort(F.collect_list(F.struct("lists", "shingle")))
-    ordered = shared_entries(sets).groupBy("id", "n").agg(rare_first.alias("shared"))
+    ordered = shared_entries(sets.withColumn("shingles", F.transform("shingles", short))).groupBy("id", "n").agg(rare_first.alias("shared"))
     needed = F.ceil(F.col("n") * PERCENT / 100)
     # Of the n - needed + 1 rarest shingles, the private ones lead to no other set.
     first = ordered.withColumn("length", (F.size("shared") - needed + 1).cast("int")).where("length > 0")

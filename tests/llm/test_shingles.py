@@ -24,6 +24,13 @@ def test_sets_of_a_frequent_shingle_are_counted_without_meeting_in_one_task(spar
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_hashes_that_agree_in_what_is_shuffled_count_as_shared(spark):
+    one = 5 << 24
+    rows = [(1, 2, [one, 6 << 24]), (2, 2, [one + 1, 7 << 24])]
+    found = shingles.private_shingles(spark.createDataFrame(rows, "set long, n long, shingles array<long>"))
+    assert {(row["set"], row["private"]) for row in found.collect()} == {(1, 1), (2, 1)}
+
+
 @pytest.mark.parametrize(("central", "block"), [(3, 9), (0, 20)])
 def test_large_families_are_connected_as_by_all_links(spark, monkeypatch, central, block):
     monkeypatch.setattr(shingles, "CENTRAL", central)
