@@ -106,6 +106,14 @@ def test_lines_are_repeated_for_their_dates_only_when_written(spark, data_dir, t
     assert sum(map(len, times)) > 100 and all(each == sorted(each) for each in times)
 
 
+def test_ledger_run_exports_lines_in_time_order(spark, sf, tmp_path):
+    runs.record_run_ledger(spark, sf, date(2026, 3, 17), date(2026, 3, 18), str(tmp_path))
+    folder = os.path.join(tmp_path, "exports", "detail_month", "report_date=2026-03-18")
+    found = [spark.read.parquet(os.path.join(folder, name)) for name in os.listdir(folder) if name.endswith(".parquet")]
+    times = [[row["ts"] for row in rows.select("ts").coalesce(1).collect()] for rows in found]
+    assert sum(map(len, times)) > 10 and all(each == sorted(each) for each in times)
+
+
 def test_ingest_billing_rerun_and_identity(spark, sf, tmp_path):
     out = str(tmp_path / "bill")
     n1 = ingest.ingest_billing(spark, sf, out).count()
