@@ -114,6 +114,15 @@ def test_ledger_run_exports_lines_in_time_order(spark, sf, tmp_path):
     assert sum(map(len, times)) > 10 and all(each == sorted(each) for each in times)
 
 
+def test_exports_shuffle_narrow_lines_and_product_days_once(spark, sf):
+    t, first, last = runs.Tables(spark, sf), date(2026, 2, 17), date(2026, 3, 17)
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert plan_of(runs.product_days(t.cuts)).count("Exchange hashpartitioning") == 1
+    detail = plan_of(runs.report_datasets(t, runs.dates_frame(spark, [first, last]), first, last)["detail_month"])
+    # The plan reads from the last step to the first: names join the lines after these were dealt out.
+    assert 0 < detail.index("Join [rep_id") < detail.index("Exchange rangepartitioning")
+
+
 def test_ingest_billing_rerun_and_identity(spark, sf, tmp_path):
     out = str(tmp_path / "bill")
     n1 = ingest.ingest_billing(spark, sf, out).count()
