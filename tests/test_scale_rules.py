@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from cutwatch.functions.money import money_text, number
 from cutwatch.operators.cumulative import running_total
+from cutwatch.operators.periods import dates_frame
 from cutwatch.plans import ingest, reports, runs
 from cutwatch.plans.ingest import CLEAN_CUT_COLUMNS, clean_cuts
-from cutwatch.sources.tables import read_table
+from cutwatch.sources.tables import Tables, read_table
 
 
 def plan_text(df) -> str:
@@ -47,6 +48,15 @@ def test_export_replaces_dates_whose_rows_are_gone(spark, tmp_path):
     assert export([]) == {(17, 0, 0.0), (18, 0, 0.0)}
 
 
+def test_a_task_writes_the_report_dates_of_one_month(spark, data_dir):
+    first, last = date(2025, 8, 10), date(2025, 10, 20)
+    dates = dates_frame(spark, [first + timedelta(days=i) for i in range((last - first).days + 1)])
+    datasets = runs.report_datasets(Tables(spark, os.path.join(data_dir, "sf0.01")), dates, first, last)
+    for dataset in datasets.values():
+        per_task = dataset.groupBy(F.spark_partition_id().alias("task")).agg(F.countDistinct("report_date").alias("dates"))
+        assert 0 < per_task.agg(F.max("dates")).first()[0] <= 31
+
+
 def test_gate_reads_only_the_billing_of_its_dates(spark, data_dir):
     folder, day = os.path.join(data_dir, "sf0.001"), date(2026, 3, 17)
     for query in (reports.billing_gate, reports.due_reports, reports.report_titles):
